@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 from starmart.operators import dimensions as dims
 from starmart.operators.facts import build_fact, fact_columns
 from starmart.operators.rejects import RULE, rejected, with_rule
-from starmart.plans.star import (DIMENSION_ORDER, DIMENSIONS, FACT_BY_SUBJECT, FACTS,
-                                 WAREHOUSE_TABLES)
+from starmart.operators.staging import stage_all
+from starmart.plans.star import DIMENSION_ORDER, DIMENSIONS, FACT_BY_SUBJECT, WAREHOUSE_TABLES
 from starmart.plans.store import BatchStore, Written, counts_frame
 from starmart.schemas import STAGING_SCHEMAS
 
@@ -133,5 +133,28 @@ def split_by_day(staged: DataFrame, boundary: dt.date) -> tuple[DataFrame, DataF
     return staged.filter(before), staged.filter(~F.coalesce(before, F.lit(False)))
 
 
-__all__ = ["Warehouse", "warehouse_load", "split_by_day", "RejectedRows", "REJECTS_TABLE",
-           "FACTS", "WAREHOUSE_TABLES"]
+def full_load(spark: SparkSession, src: Mapping[str, DataFrame], path: str,
+              batch_id: str = "full", loaded_at: dt.datetime | None = None,
+              subjects: tuple[str, ...] | None = None) -> DataFrame:
+    """Stage every subject from ``src`` and load it as one batch; rows per warehouse table."""
+    loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc)
+    warehouse_load(spark, stage_all(src, subjects), path, batch_id, loaded_at)
+    return Warehouse(spark, path).row_counts()
+
+
+def incremental_load(spark: SparkSession, src: Mapping[str, DataFrame], path: str,
+                     boundary: dt.date, loaded_at: dt.datetime | None = None,
+                     subjects: tuple[str, ...] | None = None) -> DataFrame:
+    """Load rows dated before ``boundary``, then the rest, then the rest again.
+
+    The third load reuses the second batch id and is skipped, so the final
+    counts equal one full load of all rows.
+    """
+    loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc)
+    staged = stage_all(src, subjects)
+    first = {s: split_by_day(df, boundary)[0] for s, df in staged.items()}
+    second = {s: split_by_day(df, boundary)[1] for s, df in staged.items()}
+    warehouse_load(spark, first, path, "before", loaded_at)
+    warehouse_load(spark, second, path, "after", loaded_at)
+    warehouse_load(spark, second, path, "after", loaded_at)
+    return Warehouse(spark, path).row_counts()

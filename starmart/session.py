@@ -48,3 +48,22 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     if value:
         return value
     return spark.sparkContext.getCheckpointDir()
+
+
+def scratch_root(spark: SparkSession) -> str:
+    """Where jobs may write intermediate tables: the session's checkpoint folder.
+
+    On a cluster this must be a shared folder named by ``spark.checkpoint.dir``.
+    Only a local-mode session without one gets a fresh local folder, which is
+    then also set as its checkpoint folder.
+    """
+    root = checkpoint_dir(spark)
+    if root:
+        return root.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+    import tempfile
+
+    local = tempfile.mkdtemp(prefix="starmart-")
+    spark.sparkContext.setCheckpointDir(local)
+    return (checkpoint_dir(spark) or local).rstrip("/")
