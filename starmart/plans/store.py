@@ -21,10 +21,10 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,6 +44,7 @@ class Written:
     path: str
     rows: int
     max_id: int | None
+    stats: dict = field(default_factory=dict)
 
 
 class BatchStore:
@@ -106,21 +107,30 @@ class BatchStore:
         return f"{self.root}/{table}/batch={batch_id}/attempt={self._token}"
 
     def write(self, table: str, batch_id: str, df: DataFrame, id_column: str | None = None,
-              count: bool = True) -> Written:
-        """Write one table of a batch to its own directory; not yet visible to readers."""
+              rows: int | None = None, stats: dict[str, Column] | None = None) -> Written:
+        """Write one table of a batch to its own directory; not yet visible to readers.
+
+        The row count (and the largest ``id_column`` value) is read back from
+        the written files in one aggregate, unless the caller already knows
+        ``rows``. ``stats`` adds further aggregates to that same pass; their
+        values are in ``Written.stats``.
+        """
         path = self.stage_path(table, batch_id)
         df.write.mode("errorifexists").parquet(path)
-        back = self.spark.read.parquet(path)
-        rows, max_id = None, None
-        if id_column is not None:
-            stats = back.agg(F.count(F.lit(1)).alias("n"), F.max(id_column).alias("m")).first()
-            rows, max_id = stats["n"], stats["m"]
-        elif count:
-            rows = back.count()
-        return Written(table, path, rows if rows is not None else -1, max_id)
-
-    def append_with_ids(self, table: str, batch_id: str, df: DataFrame,
-                        id_column: str = "id") -> Written:
+        max_id, values = None, {}
+        if rows is None or id_column is not None or stats:
+            aggs = [F.count(F.lit(1)).alias("_rows")]
+            if id_column is not None:
+                aggs.append(F.max(id_column).alias("_max_id"))
+            aggs += [c.alias(name) for name, c in (stats or {}).items()]
+            row = self.spark.read.parquet(path).agg(*aggs).first().asDict()
+            rows = row.pop("_rows") if rows is None else rows
+            max_id = row.pop("_max_id", None)
+            values = {k: v for k, v in row.items() if k != "_rows"}
+        return Written(table, path, int(rows), max_id, values)
+
+    def append_with_ids(self, table: str, batch_id: str, df: DataFrame, id_column: str = "id",
+                        stats: dict[str, Column] | None = None) -> Written:
         """Write ``df`` with a fresh unique ``id`` per row, above the table's high-water mark.
 
         Ids are the offset plus ``monotonically_increasing_id``: unique within the
@@ -128,7 +138,7 @@ class BatchStore:
         """
         offset = self.next_id(table)
         with_id = df.select((F.monotonically_increasing_id() + F.lit(offset)).alias(id_column), "*")
-        return self.write(table, batch_id, with_id, id_column=id_column)
+        return self.write(table, batch_id, with_id, id_column=id_column, stats=stats)
 
     def commit(self, batch_id: str, written: Iterable[Written]) -> None:
         """Make a batch visible: write its marker last. Fails if the batch exists."""

@@ -86,20 +86,23 @@ def warehouse_load(spark: SparkSession, staged_by_subject: Mapping[str, DataFram
     written: list[Written] = []
     accepted: dict[str, DataFrame] = {}
     reject_parts = []
+    accepted_rows: dict[str, int] = {}
     for subject, staged in staged_by_subject.items():
-        w = store.append_with_ids(subject, batch_id, with_rule(staged))
+        w = store.append_with_ids(subject, batch_id, with_rule(staged), stats={
+            "accepted": F.count(F.when(F.col(RULE).isNull(), True))})
         written.append(w)
+        accepted_rows[subject] = int(w.stats["accepted"])
         back = spark.read.parquet(w.path)
         accepted[subject] = back.filter(F.col(RULE).isNull()).drop(RULE)
         reject_parts.append(rejected(back.drop("id"), subject))
 
+    n_rejected = sum(w.rows for w in written) - sum(accepted_rows.values())
+    if fail_on_reject and n_rejected > 0:
+        raise RejectedRows(f"batch {batch_id}: {n_rejected} staged rows cannot be stored")
     rejects = reject_parts[0]
     for part in reject_parts[1:]:
         rejects = rejects.unionByName(part)
-    w = store.write(REJECTS_TABLE, batch_id, rejects)
-    written.append(w)
-    if fail_on_reject and w.rows > 0:
-        raise RejectedRows(f"batch {batch_id}: {w.rows} staged rows cannot be stored")
+    written.append(store.write(REJECTS_TABLE, batch_id, rejects, rows=n_rejected))
 
     for name in DIMENSION_ORDER:
         dim = DIMENSIONS[name]
@@ -108,20 +111,19 @@ def warehouse_load(spark: SparkSession, staged_by_subject: Mapping[str, DataFram
             continue
         existing = store.read(name)
         new_rows = dims.new_dimension_rows(name, feeders, existing)
-        w = store.write(name, batch_id, new_rows)
+        clash = {"clashes": F.count(F.when(F.col(dims.CONFLICT), True))} if dim.surrogate else {}
+        w = store.write(name, batch_id, new_rows, stats=clash)
         written.append(w)
-        if dim.surrogate:
-            clashes = spark.read.parquet(w.path).filter(F.col(dims.CONFLICT)).limit(1).count()
-            if clashes:
-                raise ValueError(f"{name}: two distinct keys share one surrogate id; "
-                                 f"batch {batch_id} is not committed")
+        if w.stats.get("clashes"):
+            raise ValueError(f"{name}: two distinct keys share one surrogate id; "
+                             f"batch {batch_id} is not committed")
 
     for subject, rows in accepted.items():
         fact = FACT_BY_SUBJECT.get(subject)
         if fact is None:
             continue
         facts = build_fact(fact.name, rows, loaded_at).withColumn("_batch_id", F.lit(batch_id))
-        written.append(store.write(fact.name, batch_id, facts))
+        written.append(store.write(fact.name, batch_id, facts, rows=accepted_rows[subject]))
 
     store.commit(batch_id, written)
     return store.row_counts(WAREHOUSE_TABLES)
