@@ -234,7 +234,8 @@ def pushup_round_scores(pose_frames: DataFrame, zones: DataFrame,
                         rounds: DataFrame) -> DataFrame:
     """Push-ups plus jumps counted inside each push-up round."""
     pushup = rounds.filter(F.col("game") == "pushup")
-    features = pose_features(in_rounds(pose_frames, pushup), zones)
+    # Two scorers read the features: compute them once.
+    features = pose_features(in_rounds(pose_frames, pushup), zones).checkpoint(eager=True)
     events = pushup_reps(features).unionByName(jump_hits(features))
     return round_scores(pushup, events)
 

@@ -36,6 +36,7 @@ def build_session(master: str = "local[*]", app_name: str = "starmart",
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = recommended_conf(shuffle_partitions)
     conf["spark.ui.enabled"] = "false"
+    conf["spark.ui.showConsoleProgress"] = "false"
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
