@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.keys import key_check
-from starmart.plans.star import DIMENSIONS, Dimension
+from starmart.plans.star import DIMENSIONS, Dimension, check_column_name, id_column_name
 
 CHECK = "_key_check"
 CONFLICT = "_conflict"
@@ -38,8 +38,15 @@ def dimension_keys(dim: Dimension, staged: Iterable[DataFrame]) -> DataFrame:
         return (keys.filter(day.isNotNull()).distinct()
                 .select(day, F.year(day).alias("year"), F.month(day).alias("month"),
                         F.dayofmonth(day).alias("day")))
-    parts = [df.select(dim.id_column().alias("id"), dim.check_column().alias("_h"),
-                       *dim.key_columns()) for df in staged]
+    parts = []
+    for df in staged:
+        stored = tuple(df.columns)
+        if id_column_name(dim.name) in stored:
+            ident = F.col(id_column_name(dim.name))
+            check = F.col(check_column_name(dim.name))
+        else:
+            ident, check = dim.id_column(), dim.check_column()
+        parts.append(df.select(ident.alias("id"), check.alias("_h"), *dim.key_columns(stored)))
     keyed = parts[0]
     for p in parts[1:]:
         keyed = keyed.unionByName(p)

@@ -32,6 +32,7 @@ def build_fact(name: str, staged: DataFrame, loaded_at: dt.datetime,
         row_id = F.col("id") if "id" in staged.columns else F.monotonically_increasing_id()
     stamp = F.lit(loaded_at).cast("timestamp")
     cols = [row_id.cast("bigint").alias("id")]
-    cols += [fact_column(expr).alias(col) for col, expr in fact.columns]
+    stored = tuple(staged.columns)
+    cols += [fact_column(expr, stored).alias(col) for col, expr in fact.columns]
     cols += [stamp.alias("data_input_at"), stamp.alias("data_update_at")]
     return staged.select(*cols)

@@ -12,10 +12,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.keys import key_check, key_id
+from starmart.functions.keys import key_check, key_id, key_text
 
 USER_SUBJECTS = ("staging_product_customer", "staging_product_view", "staging_product_like",
                  "staging_post_create", "staging_post_tag_user", "staging_post_view",
@@ -77,11 +77,18 @@ class Dimension:
     derived: dict[str, object] = field(default_factory=dict)
     columns: tuple[str, ...] = ()
 
-    def key_columns(self) -> list[Column]:
+    def key_columns(self, stored: tuple[str, ...] = ()) -> list[Column]:
+        """Key columns over staged rows; derived parts come from stored ids when present."""
         cols = []
         for k in self.key:
             maker = self.derived.get(k)
-            cols.append(maker().alias(k) if maker is not None else F.col(k))
+            parent = DERIVED_FROM.get(k)
+            if maker is not None and parent is not None and id_column_name(parent) in stored:
+                cols.append(F.col(id_column_name(parent)).alias(k))
+            elif maker is not None:
+                cols.append(maker().alias(k))
+            else:
+                cols.append(F.col(k))
         return cols
 
     def id_column(self) -> Column:
@@ -120,6 +127,45 @@ DIMENSIONS: dict[str, Dimension] = {
                               columns=("id", "tag", "post_id")),
 }
 
+# Derived key parts and the dimension whose id they are.
+DERIVED_FROM = {"location_id": "dim_location", "post_id": "dim_post"}
+
+
+def id_column_name(dim: str) -> str:
+    """Name of the stored column holding a staged row's id in dimension ``dim``."""
+    return f"_{dim}_id"
+
+
+def check_column_name(dim: str) -> str:
+    return f"_{dim}_check"
+
+
+def with_stored_keys(df: DataFrame, subject: str) -> DataFrame:
+    """Add the ids and collision checks of every dimension ``subject`` feeds.
+
+    They are stored with the staging rows, so dimensions and facts read them back
+    instead of hashing long keys again. The post key, which holds the whole
+    description, is serialized once per row and hashed for both post ids.
+    """
+    cols = []
+    if subject in POST_SUBJECTS:
+        df = df.withColumn("_post_key", key_text(list(POST_KEY)))
+    for name in DIMENSION_ORDER:
+        dim = DIMENSIONS[name]
+        if not (dim.surrogate and subject in dim.subjects):
+            continue
+        if name == "dim_post":
+            ident, check = F.xxhash64("_post_key"), F.hash("_post_key")
+        elif name == "dim_post_tag":
+            text = key_text([F.xxhash64("_post_key"), F.col("tag")], list(POST_TAG_KEY))
+            ident, check = F.xxhash64(text), F.hash(text)
+        else:
+            ident, check = dim.id_column(), dim.check_column()
+        cols += [ident.alias(id_column_name(name)), check.alias(check_column_name(name))]
+    out = df.select("*", *cols)
+    return out.drop("_post_key") if subject in POST_SUBJECTS else out
+
+
 # Parents first: a child dimension's key holds its parent's id.
 DIMENSION_ORDER = ("dim_date", "dim_product", "dim_location", "dim_post", "dim_users",
                    "dim_post_tag")
@@ -141,6 +187,8 @@ _RESOLVERS = {
     "post_tag": post_tag_id,
     "date": lambda: F.col("full_day"),
 }
+_RESOLVER_DIMENSION = {"product": "dim_product", "user": "dim_users", "post": "dim_post",
+                       "post_tag": "dim_post_tag"}
 
 FACTS: dict[str, Fact] = {f.name: f for f in (
     Fact("fact_product_sales", "staging_product_sales",
@@ -171,8 +219,11 @@ FACT_BY_SUBJECT: dict[str, Fact] = {f.subject: f for f in FACTS.values()}
 WAREHOUSE_TABLES = DIMENSION_ORDER + tuple(FACTS)
 
 
-def fact_column(expr: str) -> Column:
-    """The expression of a fact column over staged rows."""
+def fact_column(expr: str, stored: tuple[str, ...] = ()) -> Column:
+    """The expression of a fact column over staged rows (stored ids used when present)."""
     if expr.startswith("="):
         return F.col(expr[1:])
+    dim = _RESOLVER_DIMENSION.get(expr)
+    if dim is not None and id_column_name(dim) in stored:
+        return F.col(id_column_name(dim))
     return _RESOLVERS[expr]()

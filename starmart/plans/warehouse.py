@@ -29,7 +29,8 @@ from starmart.operators import dimensions as dims
 from starmart.operators.facts import build_fact, fact_columns
 from starmart.operators.rejects import RULE, rejected, with_rule
 from starmart.operators.staging import stage_all
-from starmart.plans.star import DIMENSION_ORDER, DIMENSIONS, FACT_BY_SUBJECT, WAREHOUSE_TABLES
+from starmart.plans.star import (DIMENSION_ORDER, DIMENSIONS, FACT_BY_SUBJECT, WAREHOUSE_TABLES,
+                                 with_stored_keys)
 from starmart.plans.store import BatchStore, Written, counts_frame
 from starmart.schemas import STAGING_SCHEMAS
 
@@ -88,13 +89,16 @@ def warehouse_load(spark: SparkSession, staged_by_subject: Mapping[str, DataFram
     reject_parts = []
     accepted_rows: dict[str, int] = {}
     for subject, staged in staged_by_subject.items():
-        w = store.append_with_ids(subject, batch_id, with_rule(staged), stats={
+        ruled = with_rule(staged)
+        ruled = with_stored_keys(ruled, subject)
+        w = store.append_with_ids(subject, batch_id, ruled, stats={
             "accepted": F.count(F.when(F.col(RULE).isNull(), True))})
         written.append(w)
         accepted_rows[subject] = int(w.stats["accepted"])
         back = spark.read.parquet(w.path)
         accepted[subject] = back.filter(F.col(RULE).isNull()).drop(RULE)
-        reject_parts.append(rejected(back.drop("id"), subject))
+        public_cols = ["id"] + STAGING_SCHEMAS[subject].fieldNames() + [RULE]
+        reject_parts.append(rejected(back.select(*public_cols).drop("id"), subject))
 
     n_rejected = sum(w.rows for w in written) - sum(accepted_rows.values())
     if fail_on_reject and n_rejected > 0:
@@ -160,3 +164,10 @@ def incremental_load(spark: SparkSession, src: Mapping[str, DataFrame], path: st
     warehouse_load(spark, second, path, "after", loaded_at)
     warehouse_load(spark, second, path, "after", loaded_at)
     return Warehouse(spark, path).row_counts()
+
+
+def load_subject(spark: SparkSession, src: Mapping[str, DataFrame], subject: str, path: str,
+                 batch_id: str, loaded_at: dt.datetime | None = None) -> dict[str, int]:
+    """Run one staging job: stage it, append to its staging table, load its dimensions and fact."""
+    loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc)
+    return warehouse_load(spark, stage_all(src, (subject,)), path, batch_id, loaded_at)
