@@ -80,3 +80,25 @@ def test_job_equals_sql(spark, name, scale):
     got = Counter(tuple(_norm(r[c]) for c in cols) for r in df.collect())
     want = Counter(tuple(_norm(v) for v in r) for r in ref.fetchall())
     assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_approximate_distincts_within_five_percent(spark, scale):
+    from pyspark.sql import functions as F
+    from tests.conftest import data_dir
+    folder = data_dir(scale)
+    views = spark.read.parquet(os.path.join(folder, "post_views.parquet"))
+    approx = jobs.approx_unique_viewers_by_post(spark, folder)
+    exact = (views.filter(F.col("view_by_user_id").isNotNull()).groupBy("post_id")
+             .agg(F.count_distinct("view_by_user_id").alias("n")))
+    joined = approx.join(exact, "post_id", "full")
+    assert joined.filter(F.col("n").isNull() | F.col("unique_viewers").isNull()).count() == 0
+    assert joined.filter(F.abs(F.col("unique_viewers") - F.col("n")) > 0.05 * F.col("n")).count() == 0
+    days = jobs.approx_unique_product_viewers_by_day(spark, folder)
+    pv = spark.read.parquet(os.path.join(folder, "product_views.parquet"))
+    exact_days = (pv.filter(F.col("user_id").isNotNull() & F.col("view_begin").isNotNull())
+                  .groupBy(F.to_date("view_begin").alias("view_day"))
+                  .agg(F.count_distinct("user_id").alias("n")))
+    j = days.join(exact_days, "view_day", "full")
+    assert j.filter(F.col("n").isNull() | F.col("unique_viewers").isNull()).count() == 0
+    assert j.filter(F.abs(F.col("unique_viewers") - F.col("n")) > 0.05 * F.col("n")).count() == 0
