@@ -91,7 +91,9 @@ def test_approximate_distincts_within_five_percent(spark, scale):
     approx = jobs.approx_unique_viewers_by_post(spark, folder)
     exact = (views.filter(F.col("view_by_user_id").isNotNull()).groupBy("post_id")
              .agg(F.count_distinct("view_by_user_id").alias("n")))
-    joined = approx.join(exact, "post_id", "full")
+    # NULL post ids form a group of their own on both sides.
+    joined = approx.join(exact.withColumnRenamed("post_id", "_p"),
+                         approx.post_id.eqNullSafe(F.col("_p")), "full")
     assert joined.filter(F.col("n").isNull() | F.col("unique_viewers").isNull()).count() == 0
     assert joined.filter(F.abs(F.col("unique_viewers") - F.col("n")) > 0.05 * F.col("n")).count() == 0
     days = jobs.approx_unique_product_viewers_by_day(spark, folder)
@@ -99,6 +101,7 @@ def test_approximate_distincts_within_five_percent(spark, scale):
     exact_days = (pv.filter(F.col("user_id").isNotNull() & F.col("view_begin").isNotNull())
                   .groupBy(F.to_date("view_begin").alias("view_day"))
                   .agg(F.count_distinct("user_id").alias("n")))
-    j = days.join(exact_days, "view_day", "full")
+    j = days.join(exact_days.withColumnRenamed("view_day", "_d"),
+                  days.view_day.eqNullSafe(F.col("_d")), "full")
     assert j.filter(F.col("n").isNull() | F.col("unique_viewers").isNull()).count() == 0
     assert j.filter(F.abs(F.col("unique_viewers") - F.col("n")) > 0.05 * F.col("n")).count() == 0
