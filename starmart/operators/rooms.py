@@ -55,15 +55,17 @@ def room_join(rooms: DataFrame, requests: DataFrame, players: DataFrame
     flagged = (req.join(hosts, F.col("target_host_id").try_cast("bigint") == hosts._host, "left")
                .join(snapshot, req.target_host_id == snapshot._room, "left")
                .join(guests, req.guest == guests._guest, "left"))
+    # Refusals that do not depend on other requests of the batch. Being a guest
+    # already is checked after a room filled earlier in the batch, as it comes later.
     static = (F.when(F.col("_host").isNull(), "unknown_host")
               .when(F.col("guest") == F.col("target_host_id"), "self_join")
               .when(F.col("_room").isNull(), "no_room")
-              .when(F.col("_seated").isNotNull(), "room_full")
-              .when(F.col("_guest").isNotNull(), "already_guest"))
+              .when(F.col("_seated").isNotNull(), "room_full"))
     flagged = flagged.select("seq", "user_id", "target_host_id", "guest", "host_name",
-                             static.alias("refusal"))
-    candidates = flagged.filter(F.col("refusal").isNull()).select("seq", "target_host_id",
-                                                                   "guest")
+                             static.alias("refusal"),
+                             F.col("_guest").isNotNull().alias("seated_elsewhere"))
+    candidates = flagged.filter(F.col("refusal").isNull() & ~F.col("seated_elsewhere")).select(
+        "seq", "target_host_id", "guest")
     accepted = first_come(candidates, "target_host_id", "guest")
     by_room = accepted.select(F.col("target_host_id").alias("_ar"), F.col("seq").alias("_sr"))
     by_guest = accepted.select(F.col("guest").alias("_ag"), F.col("seq").alias("_sg"))
@@ -71,7 +73,8 @@ def room_join(rooms: DataFrame, requests: DataFrame, players: DataFrame
               .join(by_guest, flagged.guest == by_guest._ag, "left"))
     status = (F.coalesce(F.col("refusal"),
                          F.when(F.col("_sr") < F.col("seq"), "room_full")
-                         .when(F.col("_sg") < F.col("seq"), "already_guest")
+                         .when(F.col("seated_elsewhere") | (F.col("_sg") < F.col("seq")),
+                               "already_guest")
                          .otherwise("joined")))
     statuses = joined.select(
         "seq", "user_id", "target_host_id", status.alias("status"),
