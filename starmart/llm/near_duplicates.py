@@ -180,8 +180,11 @@ def _comparisons(keys: DataFrame) -> DataFrame:
 
     A document's hubs are the smallest documents that share one of its keys. Of a
     hub's documents, numbered blocks are formed where there are more than BLOCK,
-    and a part is made of each two blocks.
+    and a part is made of each two blocks. The keys are shuffled once for both the
+    search for hubs and the join with them. A document has a hundred keys or more,
+    so even a key that every document has is a small part of the rows.
     """
+    keys = keys.repartition("key")
     shared = (keys.groupBy("key").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last"))
               .where("hub < last").select("key", "hub"))
     members = stored(keys.join(shared, "key").select("hub", "doc_id").distinct(), "groups")
