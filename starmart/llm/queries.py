@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm import chat, decontaminate, near_duplicates, nearest, packing, personal, quality
+from starmart.llm import repeated_text, warc
 from starmart.llm import token_counts as tokens
-from starmart.llm import warc
 from starmart.llm.storage import new_folder
 
 
@@ -73,6 +73,13 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         F.regexp_extract("response.refers_to", r"(-?\d+)$", 1).try_cast("long").alias("refers_to"))
 
 
+def text_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages that an earlier document has."""
+    cut = repeated_text.remove_repeated_text(_table(spark, folder, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans",
+                      F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def _span_text(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"],
                                                                  s["end"])), ",")
