@@ -23,7 +23,7 @@ from starmart.llm.words import word_hashes
 #: Labelled documents per class that the model is fitted on.
 SAMPLE_PER_CLASS = 2000
 STEPS = 150
-_KINDS = np.full(256, 4)  # other signs
+_KINDS = np.full(256, 4, dtype=np.uint8)  # other signs
 _KINDS[[9, 10, 11, 12, 13, 32]] = 0
 _KINDS[list(range(97, 123)) + list(range(128, 256))] = 1
 _KINDS[65:91], _KINDS[48:58] = 2, 3
@@ -127,9 +127,10 @@ def fit(texts: list[str | None], labels: list[int]) -> LineModel:
     if not len(labels) or labels.min() == labels.max():
         prior = float(labels[0]) if len(labels) else 0.5
         return LineModel(np.zeros(0), np.zeros((2, 2)), prior)
-    measures, size, start = line_features(texts)
-    features = with_neighbours(measures, start)
-    count = np.diff(start)
+    parts = [line_features(texts[at:at + 250]) for at in range(0, len(texts), 250)]
+    features = np.concatenate([with_neighbours(measures, start) for measures, _, start in parts])
+    count = np.concatenate([np.diff(start) for _, _, start in parts])
+    start = np.concatenate([[0], np.cumsum(count)])
     truth = np.repeat(labels, count)
     moves = np.diag([((count - 1) * (1 - labels)).sum(), ((count - 1) * labels).sum()])
     weights, change = np.zeros(features.shape[1]), np.zeros((2, 2))
