@@ -8,8 +8,9 @@ two similar documents agree in at least one word, and words are what the join is
 
 1. Documents with equal shingle sets become one.
 2. Documents that share a sketch word with a smaller one join its group.
-3. In each group, documents are compared by whole sketches and then by exact shingle
-   sets; large groups are split into blocks, of which every two meet in one task.
+3. In each group, documents whose whole sketches rule out every other are dropped,
+   and the rest are compared by exact shingle sets. Large groups are split into
+   blocks, of which every two meet in one task.
 4. Links found this way are reduced to connected components.
 """
 
@@ -36,6 +37,8 @@ PERCENT = 80
 AGREEING = 16
 #: Documents of a group that are compared in one task; larger groups are split.
 BLOCK = 1024
+#: 64-bit words of the sketch by which documents of a group are compared.
+WHOLE = 32
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -86,24 +89,27 @@ def _sets(texts: list[str | None], shingle: int) -> Iterator[np.ndarray]:
 
 
 def _describe(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """doc_id, n_shingles, digest (of the shingle set, NULL if empty) and keys."""
+    """doc_id, n_shingles, digest (of the shingle set, NULL if empty), sketch and keys."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 1000):
                 part = batch.slice(at, 1000)
-                sizes, digests, keys = [], [], []
+                sizes, digests, sketches, keys = [], [], [], []
                 for own in _sets(part.column(1).to_pylist(), shingle):
                     sizes.append(len(own))
                     digests.append(hashlib.blake2b(own.tobytes(), digest_size=16).digest()
                                    if len(own) else None)
+                    sketches.append(sketch(own, WHOLE).tobytes())
                     keys.append(sketch_keys(own, percent).view(np.int64))
                 ends = np.cumsum([0] + [len(k) for k in keys]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
+                     pa.array(sketches, pa.binary()),
                      pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(keys)))],
-                    ["doc_id", "n_shingles", "digest", "keys"])
+                    ["doc_id", "n_shingles", "digest", "sketch", "keys"])
 
-    return docs.mapInArrow(run, "doc_id long, n_shingles long, digest binary, keys array<long>")
+    return docs.mapInArrow(run, "doc_id long, n_shingles long, digest binary, sketch binary, "
+                                "keys array<long>")
 
 
 def _shingle_sets(docs: DataFrame, shingle: int) -> DataFrame:
@@ -146,33 +152,69 @@ def links_within(ids: list[int], sets: list[np.ndarray], percent: int) -> Iterat
             left = np.delete(left, linked)
 
 
+def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, list[tuple]]]:
+    """Runs of rows with equal (hub, part), and the other columns of their rows."""
+    now, rows = None, []
+    for batch in batches:
+        hub, part, *others = (c.to_pylist() for c in batch.columns)
+        for key, row in zip(zip(hub, part), zip(*others)):
+            if key != now:
+                if len(rows) > 1:
+                    yield now, rows
+                now, rows = key, []
+            rows.append(row)
+    if len(rows) > 1:
+        yield now, rows
+
+
+def _batched(rows: Iterator[tuple], names: list[str]) -> Iterator[pa.RecordBatch]:
+    def as_batch(held: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(c, pa.int32() if n == "part" else pa.int64())
+             for n, c in zip(names, zip(*held))], names)
+
+    held = []
+    for row in rows:
+        held.append(row)
+        if len(held) == 10_000:
+            yield as_batch(held)
+            held = []
+    if held:
+        yield as_batch(held)
+
+
+def _in_groups(rows: DataFrame) -> DataFrame:
+    return rows.repartition("hub", "part").sortWithinPartitions("hub", "part", "doc_id")
+
+
+def _plausible(grouped: DataFrame, percent: int) -> DataFrame:
+    """The rows whose sketch leaves it open that another of their group is similar."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for (hub, part), group in _groups(batches):
+            ids, size, sketches = zip(*group)
+            size = np.array(size)
+            bits = np.frombuffer(b"".join(sketches), dtype=np.uint64).reshape(len(ids), -1)
+            for i, doc in enumerate(ids):
+                differ = np.bitwise_count(bits ^ bits[i]).sum(axis=1, dtype=np.int64)
+                likely = differ * (100 + percent) <= (size + size[i]) * (100 - percent)
+                if likely.sum() > 1:
+                    yield hub, part, doc
+
+    names = ["hub", "part", "doc_id"]
+    return grouped.select(*names, "n_shingles", "sketch").mapInArrow(
+        lambda batches: _batched(rows(batches), names), "hub long, part int, doc_id long")
+
+
 def _links(grouped: DataFrame, percent: int) -> DataFrame:
-    """Links within runs of equal (hub, part); rows come sorted by these."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, ids, sets, found = None, [], [], []
-
-        def batch() -> pa.RecordBatch:
-            a, b = zip(*found)
-            return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
-
-        for part in batches:
-            for key, doc, own in zip(zip(part.column(0).to_pylist(), part.column(1).to_pylist()),
-                                     part.column(2).to_pylist(), part.column(3)):
-                if key != now:
-                    if len(ids) > 1:
-                        found += links_within(ids, sets, percent)
-                    now, ids, sets = key, [], []
-                ids.append(doc)
-                sets.append(np.frombuffer(own.as_py(), dtype=np.uint64))
-            if len(found) > 5000:
-                yield batch()
-                found = []
-        if len(ids) > 1:
-            found += links_within(ids, sets, percent)
-        if found:
-            yield batch()
-
-    return grouped.mapInArrow(run, "a long, b long")
+    """Links within groups, from the documents' exact shingle sets."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for _, group in _groups(batches):
+            ids, sets = zip(*group)
+            yield from links_within(list(ids), [np.frombuffer(s, dtype=np.uint64) for s in sets],
+                                    percent)
+
+    return grouped.select("hub", "part", "doc_id", "shingles").mapInArrow(
+        lambda batches: _batched(rows(batches), ["a", "b"]), "a long, b long")
 
 
 def _comparisons(keys: DataFrame) -> DataFrame:
@@ -217,12 +259,12 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
               .select("doc_id", "first").distinct())
     keys = (described.join(copies, "doc_id", "left_anti")
             .select("doc_id", F.explode("keys").alias("key")))
-    compared = stored(_comparisons(keys), "comparisons")
+    compared = _comparisons(keys).join(
+        described.select("doc_id", "n_shingles", "sketch").dropDuplicates(["doc_id"]), "doc_id")
+    compared = stored(_plausible(_in_groups(compared), percent), "comparisons")
     sets = _shingle_sets(docs.join(compared.select("doc_id").distinct(), "doc_id", "left_semi"),
                          shingle)
-    grouped = (compared.join(sets, "doc_id").select("hub", "part", "doc_id", "shingles")
-               .repartition("hub", "part").sortWithinPartitions("hub", "part", "doc_id"))
-    links = _links(grouped, percent).unionAll(copies.select(F.col("first").alias("a"),
+    links = _links(_in_groups(compared.join(sets, "doc_id")), percent).unionAll(copies.select(F.col("first").alias("a"),
                                                             F.col("doc_id").alias("b")))
     components = connected_components(links)
     return (described.join(components, described["doc_id"] == components["node"], "left")
