@@ -17,15 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def first_come(candidates: DataFrame, key1: str, key2: str, order: str = "seq",
-               max_rounds: int = 10_000) -> DataFrame:
+def first_come(candidates: DataFrame, key1: str, key2: str, order: str = "seq") -> DataFrame:
     """The candidates accepted in order of ``order`` under uniqueness of ``key1`` and ``key2``.
 
     Candidate keys must be non-NULL and ``order`` unique.
     """
     remaining = candidates
     accepted: DataFrame | None = None
-    for _ in range(max_rounds):
+    while True:
         first1 = remaining.groupBy(key1).agg(F.min(order).alias("_first1"))
         first2 = remaining.groupBy(key2).agg(F.min(order).alias("_first2"))
         winners = (remaining.join(first1, key1).join(first2, key2)
@@ -36,4 +35,3 @@ def first_come(candidates: DataFrame, key1: str, key2: str, order: str = "seq",
                      .join(winners.select(key2), key2, "left_anti")).checkpoint()
         if remaining.isEmpty():
             return accepted.select(*candidates.columns)
-    raise RuntimeError(f"conflict chain longer than {max_rounds} rounds")

@@ -23,7 +23,8 @@ def key_text(cols: Sequence[str | Column], names: Sequence[str] | None = None) -
         column = F.col(c) if isinstance(c, str) else c
         name = names[i] if names is not None else (c if isinstance(c, str) else f"k{i}")
         fields.append(column.alias(name))
-    return F.to_json(F.struct(*fields))
+    # Said outright, so that a session setting can't change ids.
+    return F.to_json(F.struct(*fields), {"ignoreNullFields": "true"})
 
 
 def key_id(cols: Sequence[str | Column], names: Sequence[str] | None = None) -> Column:

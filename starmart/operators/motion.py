@@ -135,22 +135,31 @@ def _true(c: Column) -> Column:
     return F.coalesce(c, F.lit(False))
 
 
-def pushup_reps(features: DataFrame) -> DataFrame:
-    """One scoring event per down position that follows an up position."""
+def pushup_phase() -> Column:
+    """'up' or 'down' where a frame's pose is in that position inside a floor zone, else NULL."""
     in_zone = (F.col("zone_kind") == "floor") & (F.col("shoulder_distance") < NEAR_ZONE)
     elbows, shoulders = ("right_elbow", "left_elbow"), ("right_shoulder", "left_shoulder")
     up = in_zone & (F.col(elbows[0]) > UP_ELBOW) & (F.col(elbows[1]) > UP_ELBOW) & \
         (F.col(shoulders[0]) < UP_SHOULDER) & (F.col(shoulders[1]) < UP_SHOULDER)
     down = in_zone & (F.col(elbows[0]) < UP_ELBOW) & (F.col(elbows[1]) < UP_ELBOW) & \
         (F.col(shoulders[0]) > UP_SHOULDER) & (F.col(shoulders[1]) > UP_SHOULDER)
-    phases = (features.select("session_id", "frame_no", "ts",
-                              F.when(_true(up), "up").when(_true(down), "down").alias("phase"))
-              .filter(F.col("phase").isNotNull()))
+    return F.when(_true(up), "up").when(_true(down), "down")
+
+
+def reps_of_phases(phases: DataFrame) -> DataFrame:
+    """One scoring event per ``phase`` down whose last up-or-down phase before it is up."""
+    phases = phases.filter(F.col("phase").isNotNull())
     ordered = previous_value(phases, ["session_id"], "frame_no", "phase", "_before")
     return (ordered.filter((F.col("phase") == "down") & (F.col("_before") == "up"))
             .select("session_id", "frame_no", "ts", F.lit(1).alias("points")))
 
 
+def pushup_reps(features: DataFrame) -> DataFrame:
+    """One scoring event per down position that follows an up position."""
+    return reps_of_phases(features.select("session_id", "frame_no", "ts",
+                                          pushup_phase().alias("phase")))
+
+
 def jump_hits(features: DataFrame) -> DataFrame:
     """One scoring event per frame in a jump zone with the ankles near its centre."""
     hit = (F.col("zone_kind") == "jump") & (F.col("ankle_distance") < NEAR_ZONE)

@@ -2,15 +2,14 @@
 
 Each function takes a session and ``base_dir``, the folder holding one Parquet
 table per source (``{base_dir}/{table}.parquet``), and returns a DataFrame.
-Jobs that read the loaded warehouse first load it into the session's scratch
-folder (``starmart.session.scratch_root``), once per session and folder.
+Staging jobs, facts and reports first load the one subject they are about into a new
+warehouse in the session's scratch folder (``starmart.session.scratch_root``).
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,46 +18,40 @@ from starmart.functions.columns import date_parts as _date_parts
 from starmart.functions.columns import fill_unknown as _fill
 from starmart.operators import constraints, reports
 from starmart.operators import staging as st
+from starmart.plans.star import FACT_BY_SUBJECT
 from starmart.plans.store import BatchStore
-from starmart.plans.warehouse import Warehouse, warehouse_load
+from starmart.plans.warehouse import Warehouse, load_subject
 from starmart.schemas import STAGING_SCHEMAS
 from starmart.session import scratch_root
 from starmart.sources.sql import STAGING_PRODUCT_SALES_SQL, source_sql as _source_sql
 from starmart.sources.tables import read_sources, read_table
 
-SourceReader = Callable[[SparkSession, str], dict[str, DataFrame]]
+def load_subjects(spark: SparkSession, src: Mapping[str, DataFrame],
+                  subjects: Sequence[str]) -> Warehouse:
+    """Stage the subjects, append their rows and load their dimensions and facts.
 
-# Subjects whose sources are all among the operational tables (no likes or logins).
-BASE_SUBJECTS = ("staging_product_sales", "staging_product_customer", "staging_product_view",
-                 "staging_post_create", "staging_post_tag_user", "staging_post_view",
-                 "staging_user_account_register")
-BASE_TABLES = ("users", "user_info", "products", "order_history", "order_details",
-               "product_views", "posts", "tags", "post_tags", "post_views")
-
-_LOADED: dict[tuple[str, str, str], str] = {}
+    They go into a new warehouse in the session's scratch folder.
+    """
+    root = f"{scratch_root(spark)}/warehouse-{uuid.uuid4().hex[:8]}"
+    for subject in subjects:
+        load_subject(spark, src, subject, root, subject)
+    return Warehouse(spark, root)
 
 
-def read_base_sources(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
-    return read_sources(spark, base_dir, BASE_TABLES)
+def staged_rows(spark: SparkSession, src: Mapping[str, DataFrame], subject: str) -> DataFrame:
+    """Run one staging job whole and return the rows it appended to its staging table."""
+    return load_subjects(spark, src, (subject,)).staging(subject).drop("id")
 
 
-def loaded_warehouse(spark: SparkSession, base_dir: str, reader: SourceReader = read_base_sources,
-                     subjects: tuple[str, ...] = BASE_SUBJECTS, tag: str = "base") -> Warehouse:
-    """A warehouse fully loaded from ``base_dir``, built once per session and folder."""
-    key = (spark.sparkContext.applicationId, base_dir, tag)
-    root = _LOADED.get(key)
-    if root is None or not BatchStore(spark, root).is_committed("full"):
-        root = f"{scratch_root(spark)}/warehouse-{tag}-{uuid.uuid4().hex[:8]}"
-        staged = st.stage_all(reader(spark, base_dir), subjects)
-        warehouse_load(spark, staged, root, "full", dt.datetime.now(dt.timezone.utc))
-        _LOADED[key] = root
-    return Warehouse(spark, root)
+def _subject_warehouse(spark: SparkSession, base_dir: str, subject: str) -> Warehouse:
+    return load_subjects(spark, read_sources(spark, base_dir, st.STAGING_SOURCES[subject]),
+                         (subject,))
 
 
 def _staging(subject: str) -> Callable[[SparkSession, str], DataFrame]:
     def job(spark: SparkSession, base_dir: str) -> DataFrame:
-        src = read_sources(spark, base_dir, st.STAGING_SOURCES[subject])
-        return st.STAGING_JOBS[subject](src)
+        return staged_rows(spark, read_sources(spark, base_dir, st.STAGING_SOURCES[subject]),
+                           subject)
     job.__name__ = subject
     job.__doc__ = st.STAGING_JOBS[subject].__doc__
     return job
@@ -75,9 +68,10 @@ staging_user_account_register = _staging("staging_user_account_register")
 
 def _fact(name: str) -> Callable[[SparkSession, str], DataFrame]:
     def job(spark: SparkSession, base_dir: str) -> DataFrame:
-        return loaded_warehouse(spark, base_dir).fact(name)
+        subject = next(s for s, fact in FACT_BY_SUBJECT.items() if fact.name == name)
+        return _subject_warehouse(spark, base_dir, subject).fact(name)
     job.__name__ = name
-    job.__doc__ = f"The stored {name} table after a full load of the folder."
+    job.__doc__ = f"The stored {name} table after its subject was loaded from the folder."
     return job
 
 
@@ -91,26 +85,26 @@ fact_user_account_register = _fact("fact_user_account_register")
 
 
 def sales_facts_with_dimensions(spark: SparkSession, base_dir: str) -> DataFrame:
-    wh = loaded_warehouse(spark, base_dir)
+    wh = _subject_warehouse(spark, base_dir, "staging_product_sales")
     return reports.sales_facts_with_dimensions(
         wh.fact("fact_product_sales"), wh.dimension("dim_product"), wh.dimension("dim_date"))
 
 
 def sales_by_product_day(spark: SparkSession, base_dir: str) -> DataFrame:
-    wh = loaded_warehouse(spark, base_dir)
+    wh = _subject_warehouse(spark, base_dir, "staging_product_sales")
     return reports.sales_by_product_day(
         wh.fact("fact_product_sales"), wh.dimension("dim_product"), wh.dimension("dim_date"))
 
 
 def registrations_by_month_and_area(spark: SparkSession, base_dir: str) -> DataFrame:
-    wh = loaded_warehouse(spark, base_dir)
+    wh = _subject_warehouse(spark, base_dir, "staging_user_account_register")
     return reports.registrations_by_month_and_area(
         wh.fact("fact_user_account_register"), wh.dimension("dim_date"),
         wh.dimension("dim_users"), wh.dimension("dim_location"))
 
 
 def buyer_profile_mix(spark: SparkSession, base_dir: str) -> DataFrame:
-    wh = loaded_warehouse(spark, base_dir)
+    wh = _subject_warehouse(spark, base_dir, "staging_product_customer")
     return reports.buyer_profile_mix(wh.fact("fact_product_customer"), wh.dimension("dim_users"))
 
 
@@ -174,7 +168,9 @@ def staging_append(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sales staging rows appended to a new staging table, which gives each row its id."""
     store = BatchStore(spark, f"{scratch_root(spark)}/staging-{uuid.uuid4().hex[:8]}")
     written = store.append_with_ids("staging_product_sales", "append-1",
-                                     staging_product_sales(spark, base_dir))
+                                     st.staging_product_sales(read_sources(
+                                         spark, base_dir,
+                                         st.STAGING_SOURCES["staging_product_sales"])))
     store.commit("append-1", [written])
     cols = ["id"] + STAGING_SCHEMAS["staging_product_sales"].fieldNames()
     return store.read("staging_product_sales").select(*cols)

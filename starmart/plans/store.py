@@ -5,7 +5,7 @@ Plain Parquet has no transactions, so a commit works like this:
 1. every table of a batch is written to a fresh directory of its own,
    ``{root}/{table}/batch={batch_id}/attempt={token}``;
 2. once all of them are written and checked, one small marker listing those
-   directories is written under ``{root}/_commits/batch={batch_id}``.
+   directories is written under ``{root}/_commits/batch={batch_id}/attempt={token}``.
 
 Readers only ever read directories named by a marker, so a failed or
 interrupted batch is invisible and a later attempt simply writes elsewhere.
@@ -61,7 +61,9 @@ class BatchStore:
         try:
             return (self.spark.read.schema(MARKER_READ_SCHEMA)
                     .json(f"{self.root}/_commits"))
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def markers(self) -> list[dict]:
@@ -141,12 +143,18 @@ class BatchStore:
         return self.write(table, batch_id, with_id, id_column=id_column, stats=stats)
 
     def commit(self, batch_id: str, written: Iterable[Written]) -> None:
-        """Make a batch visible: write its marker last. Fails if the batch exists."""
+        """Make a batch visible: write its marker last.
+
+        Each attempt has a folder of its own, so a marker that a crash left half
+        written is invisible and doesn't keep the batch from being committed.
+        """
+        if self.is_committed(batch_id):
+            raise ValueError(f"batch {batch_id} is committed already")
         now = dt.datetime.now(dt.timezone.utc)
         rows = [(w.table, w.path, int(w.rows), w.max_id, now) for w in written]
         marker = self.spark.createDataFrame(rows, MARKER_SCHEMA)
         marker.coalesce(1).write.mode("errorifexists").json(
-            f"{self.root}/_commits/batch={batch_id}")
+            f"{self.root}/_commits/batch={batch_id}/attempt={uuid.uuid4().hex[:12]}")
         self._cache = None
 
     def row_counts(self, tables: Iterable[str]) -> dict[str, int]:

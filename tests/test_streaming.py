@@ -66,16 +66,18 @@ def test_pushup_stream_equals_batch(spark, tmp_path):
     data = [_feature(s, f, p) for s in (1, 2) for f, p in enumerate(phases * 2)]
     features = spark.createDataFrame(data, FEATURES)
     folder, out = str(tmp_path / "in"), str(tmp_path / "out")
-    _append(features.filter("frame_no < 7"), folder)
+    # The middle frames arrive last, two hours after the others were scored.
+    late = (F.col("frame_no") >= 5) & (F.col("frame_no") < 9)
+    _append(features.filter(~late), folder)
     for _ in range(2):
-        counts = pushup_stream.stream_pushup_reps(_source(spark, folder, features.schema))
+        counts = pushup_stream.stream_pushup_phases(_source(spark, folder, features.schema))
         q = (counts.writeStream.format("parquet").option("path", out)
              .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True)
              .start())
         q.awaitTermination()
-        _append(features.filter("frame_no >= 7"), folder)
+        _append(features.filter(late), folder)
     got = {r["session_id"]: r["reps"] for r in
-           pushup_stream.final_counts(spark.read.parquet(out)).collect()}
+           pushup_stream.current_counts(spark.read.parquet(out)).collect()}
     want = {r["session_id"]: r["count"] for r in
             motion.pushup_reps(features).groupBy("session_id").count().collect()}
     assert got == want
