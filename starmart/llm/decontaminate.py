@@ -26,7 +26,7 @@ from starmart.llm.words import mix, shingle_hashes, word_hashes
 
 SHINGLE = 5
 THRESHOLD = 0.8
-#: With this many values, a window that holds 80 % of an item is missed less than once in 800.
+#: With this many values, a window that holds 80 % of an item is missed less than once in 100.
 HASHES = 32
 BLOCK_CHARS = 32_000_000
 _FACTORS = mix(np.arange(1, HASHES + 1, dtype=np.uint64) * np.uint64(0xA24BAED4963EE407)) | np.uint64(1)
