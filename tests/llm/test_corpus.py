@@ -83,7 +83,7 @@ def test_suffix_arrays_equal_sorting():
     for _ in range(200):
         text = [rng.randint(1, rng.choice([1, 2, 9])) for _ in range(rng.randint(0, 50))] + [0]
         order = suffix_array.suffix_array(text, 10)
-        assert order == sorted(range(len(text)), key=lambda i: text[i:])
+        assert order.tolist() == sorted(range(len(text)), key=lambda i: text[i:])
         shared = suffix_array.common_prefixes(text, order, 5)
         for a, b in zip(order, order[1:]):
             same = next((n for n, (x, y) in enumerate(zip(text[a:], text[b:])) if x != y))
