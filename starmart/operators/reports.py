@@ -182,3 +182,72 @@ def approx_unique_product_viewers_by_day(product_views: DataFrame,
     rows = product_views.filter(F.col("user_id").isNotNull() & F.col("view_begin").isNotNull())
     return (rows.groupBy(utc_day(F.col("view_begin"), dtype).alias("view_day"))
             .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("unique_viewers")))
+
+
+def bought_together(order_details: DataFrame, products: DataFrame, k: int = 5) -> DataFrame:
+    """For every product name, the ``k`` other names that most orders also contain.
+
+    Repeated lines and several products of one name count once per order.
+    """
+    names = products.filter(F.col("name").isNotNull()).select(F.col("id").alias("product_id"),
+                                                              F.col("name").alias("type"))
+    bought = (order_details.filter(F.col("order_history_id").isNotNull())
+              .select("order_history_id", "product_id").join(names, "product_id")
+              .select("order_history_id", "type").distinct())
+    other = bought.withColumnRenamed("type", "companion")
+    pairs = (bought.join(other, "order_history_id").filter("type <> companion")
+             .groupBy("type", "companion").agg(F.count(F.lit(1)).alias("orders_together")))
+    best = Window.partitionBy("type").orderBy(F.desc("orders_together"), "companion")
+    return (pairs.withColumn("position", F.row_number().over(best)).filter(F.col("position") <= k)
+            .select("type", "position", "companion", "orders_together"))
+
+
+def cohort_retention(users: DataFrame, activity: list[DataFrame]) -> DataFrame:
+    """How many accounts registered in a month were active in it and in each later one.
+
+    ``activity`` holds tables of (user_id, timestamp). Months are UTC months.
+    """
+    month = lambda ts: F.trunc(utc_day(ts), "month")
+    cohorts = users.filter(F.col("created_at").isNotNull()).select(
+        F.col("id").alias("user_id"), month(F.col("created_at")).alias("cohort_month"))
+    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    # Each table is reduced to its accounts' months before they meet.
+    active = [a.toDF("user_id", "at").filter("user_id is not null and at is not null")
+              .select("user_id", month(F.col("at")).alias("active_month")).distinct()
+              for a in activity]
+    months = active[0]
+    for more in active[1:]:
+        months = months.unionAll(more)
+    return (months.distinct().join(cohorts, "user_id").filter("active_month >= cohort_month")
+            .groupBy("cohort_month", F.months_between("active_month", "cohort_month").cast("int")
+                     .alias("months_after"))
+            .agg(F.count(F.lit(1)).alias("active_users")).join(sizes, "cohort_month")
+            .select("cohort_month", "months_after", "cohort_size", "active_users"))
+
+
+def sales_after_view_by_product(order_details: DataFrame, orders: DataFrame, products: DataFrame,
+                                product_views: DataFrame) -> DataFrame:
+    """Per product name: purchases, those after a view by the buyer, and mean hours since it.
+
+    A purchase looks back to the buyer's latest view of any product with the same name.
+    """
+    names = products.filter(F.col("name").isNotNull()).select(F.col("id").alias("product_id"),
+                                                              F.col("name").alias("type"))
+    paid = orders.filter("user_id is not null and pay_date is not null").select(
+        F.col("id").alias("order_history_id"), "user_id", F.unix_micros("pay_date").alias("at"))
+    lines = (order_details.select("order_history_id", "product_id").join(paid, "order_history_id")
+             .join(names, "product_id").groupBy("type", "user_id", "at")
+             .agg(F.count(F.lit(1)).alias("lines")))
+    views = (product_views.filter("user_id is not null and view_begin is not null")
+             .select("product_id", "user_id", F.unix_micros("view_begin").alias("at")).distinct()
+             .join(names, "product_id").select("type", "user_id", "at", F.lit(0).alias("lines")))
+    # A range frame takes in views at the very time of the payment.
+    until = (Window.partitionBy("type", "user_id").orderBy("at")
+             .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    viewed = F.max(F.when(F.col("lines") == 0, F.col("at"))).over(until)
+    hours = (F.col("at") - F.col("viewed")) / F.lit(3_600_000_000.0)
+    before = F.sum(F.when(F.col("viewed").isNotNull(), F.col("lines")).otherwise(0))
+    return (lines.unionAll(views).withColumn("viewed", viewed).filter(F.col("lines") > 0)
+            .groupBy("type")
+            .agg(F.sum("lines").alias("purchases"), before.alias("viewed_before"),
+                 F.try_divide(F.sum(hours * F.col("lines")), before).alias("mean_hours")))

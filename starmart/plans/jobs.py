@@ -123,6 +123,27 @@ def approx_unique_product_viewers_by_day(spark: SparkSession, base_dir: str) ->
     return reports.approx_unique_product_viewers_by_day(src["product_views"])
 
 
+def bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    src = read_sources(spark, base_dir, ("order_details", "products"))
+    return reports.bought_together(src["order_details"], src["products"])
+
+
+def cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accounts count as active when they pay an order or view a product or post."""
+    src = read_sources(spark, base_dir, ("users", "order_history", "product_views", "post_views"))
+    return reports.cohort_retention(src["users"], [
+        src["order_history"].select("user_id", "pay_date"),
+        src["product_views"].select("user_id", "view_begin"),
+        src["post_views"].select("view_by_user_id", "view_begin")])
+
+
+def sales_after_view_by_product(spark: SparkSession, base_dir: str) -> DataFrame:
+    src = read_sources(spark, base_dir,
+                       ("order_details", "order_history", "products", "product_views"))
+    return reports.sales_after_view_by_product(src["order_details"], src["order_history"],
+                                               src["products"], src["product_views"])
+
+
 def constraint_check(spark: SparkSession, base_dir: str) -> DataFrame:
     tables = {r.table for r in constraints.SOURCE_RULES}
     tables |= {r.parent[0] for r in constraints.SOURCE_RULES if r.parent}

@@ -210,3 +210,42 @@ CONSTRAINT_CHECK = "\nUNION ALL\n".join([
     "SELECT 'length:products.name' AS rule, CAST(count(*) FILTER (WHERE length(name) > 255) "
     "AS BIGINT) AS violations FROM products",
 ])
+
+BOUGHT_TOGETHER = """
+WITH b AS (SELECT DISTINCT d.order_history_id AS o, p.name
+           FROM order_details d JOIN products p ON p.id = d.product_id
+           WHERE d.order_history_id IS NOT NULL AND p.name IS NOT NULL),
+     n AS (SELECT x.name AS type, y.name AS companion, count(*) AS orders_together
+           FROM b x JOIN b y ON x.o = y.o AND x.name <> y.name GROUP BY ALL)
+SELECT type, CAST(row_number() OVER (PARTITION BY type ORDER BY orders_together DESC, companion)
+                  AS INTEGER) AS position, companion, orders_together
+FROM n QUALIFY position <= 5
+"""
+
+COHORT_RETENTION = """
+WITH a AS (SELECT user_id AS u, pay_date AS ts FROM order_history
+           UNION ALL SELECT user_id, view_begin FROM product_views
+           UNION ALL SELECT view_by_user_id, view_begin FROM post_views),
+     c AS (SELECT id, CAST(date_trunc('month', created_at) AS DATE) AS cohort_month FROM users
+           WHERE created_at IS NOT NULL)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, ts) AS INTEGER) AS months_after,
+       (SELECT count(*) FROM c s WHERE s.cohort_month = c.cohort_month) AS cohort_size,
+       count(DISTINCT u) AS active_users
+FROM a JOIN c ON c.id = a.u
+WHERE date_trunc('month', ts) >= cohort_month
+GROUP BY 1, 2
+"""
+
+SALES_AFTER_VIEW_BY_PRODUCT = """
+WITH s AS (SELECT p.name, o.user_id, o.pay_date FROM order_details d
+           JOIN order_history o ON o.id = d.order_history_id
+           JOIN products p ON p.id = d.product_id
+           WHERE o.user_id IS NOT NULL AND o.pay_date IS NOT NULL AND p.name IS NOT NULL),
+     v AS (SELECT p.name, w.user_id, w.view_begin FROM product_views w
+           JOIN products p ON p.id = w.product_id WHERE w.view_begin IS NOT NULL)
+SELECT s.name AS type, count(*) AS purchases, count(v.view_begin) AS viewed_before,
+       avg(epoch_us(s.pay_date) - epoch_us(v.view_begin)) / 3600000000 AS mean_hours
+FROM s ASOF LEFT JOIN v
+  ON v.name = s.name AND v.user_id = s.user_id AND v.view_begin <= s.pay_date
+GROUP BY s.name
+"""

@@ -13,6 +13,15 @@ from pyspark.sql import types as T
 _SIMPLE = {"bigint": T.LongType(), "int": T.IntegerType(), "boolean": T.BooleanType(),
            "string": T.StringType(), "timestamp": T.TimestampType(), "date": T.DateType(),
            "double": T.DoubleType()}
+# One body or hand: its landmarks in order, as shares of the picture's width and height.
+_LANDMARKS = T.ArrayType(T.StructType([T.StructField(c, T.DoubleType()) for c in "xyz"]))
+_SIMPLE |= {
+    "landmarks": _LANDMARKS,
+    "hands": T.ArrayType(_LANDMARKS),
+    "targets": T.ArrayType(T.StructType([T.StructField("target_id", T.LongType()),
+                                         T.StructField("x", T.IntegerType()),
+                                         T.StructField("y", T.IntegerType())])),
+}
 
 
 def _type(name: str) -> T.DataType:
@@ -65,6 +74,12 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
         "created_at timestamp, updated_at timestamp"),
     "score_submissions": _struct(
         "seq bigint, ts timestamp, users_id bigint, game string, raw_point string"),
+    "hand_frames": _struct(
+        "seq bigint, session_id bigint, frame_no bigint, ts timestamp, submission_seq bigint, "
+        "game string, mode string, hands hands, targets targets"),
+    "pose_frames": _struct(
+        "seq bigint, session_id bigint, frame_no bigint, ts timestamp, submission_seq bigint, "
+        "zone_id bigint, landmarks landmarks"),
 }
 
 # Column groups shared by the staging tables.

@@ -28,6 +28,10 @@ CASES = {
     "date_parts": (jobs.date_parts, warehouse_sql.DATE_PARTS),
     "fill_unknown": (jobs.fill_unknown, warehouse_sql.FILL_UNKNOWN),
     "top_viewed_posts": (jobs.top_viewed_posts, warehouse_sql.TOP_VIEWED_POSTS),
+    "bought_together": (jobs.bought_together, warehouse_sql.BOUGHT_TOGETHER),
+    "cohort_retention": (jobs.cohort_retention, warehouse_sql.COHORT_RETENTION),
+    "sales_after_view_by_product": (jobs.sales_after_view_by_product,
+                                    warehouse_sql.SALES_AFTER_VIEW_BY_PRODUCT),
     "constraint_check": (jobs.constraint_check, warehouse_sql.CONSTRAINT_CHECK),
     "sales_facts_with_dimensions": (jobs.sales_facts_with_dimensions,
                                     warehouse_sql.SALES_FACTS_WITH_DIMENSIONS),
