@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import chat, decontaminate, near_duplicates, nearest, packing, personal, quality
-from starmart.llm import repeated_text, warc
+from starmart.llm import byte_bpe, chat, decontaminate, filter_audit, near_duplicates, nearest
+from starmart.llm import packing, periodic_runs, personal, quality, repeated_text, warc
 from starmart.llm import token_counts as tokens
 from starmart.llm.storage import new_folder
 
@@ -104,3 +104,46 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return (docs.select("doc_id", held_out.alias("held_out"),
                         quality.quality_score(model)("text").alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Token count of every document, with digests of its ids and of the bytes they decode to."""
+    ids = F.col("coded.ids")
+    docs = _table(spark, folder, "documents")
+    return docs.select("doc_id", byte_bpe.round_trip()("text").alias("coded")).select(
+        "doc_id", F.size(ids).cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(ids, " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"))
+
+
+def repeating_documents(docs: DataFrame) -> DataFrame:
+    """How many periodic runs every document has, and which repeats its period most often.
+
+    ``exponent_milli`` is the run's length in thousandths of its period. Of equal ones the
+    first run by start and period counts. Digests cover all runs and the collapsed text.
+    """
+    def more_often(best: Column, run: Column) -> Column:
+        # Compared as fractions of whole numbers; runs come by start and period.
+        better = run["length"] * best["period"] > best["length"] * run["period"]
+        return F.when(best.isNull() | better, run).otherwise(best)
+
+    runs = F.col("found.runs")
+    none = F.lit(None).cast("struct<start:long,length:long,period:long>")
+    line = lambda r: F.concat_ws(",", r["start"], r["length"], r["period"])
+    lines = F.concat(F.array_join(F.transform(runs, line), "\n"),
+                     F.when(F.size(runs) > 0, "\n").otherwise(""))
+    found = docs.select("doc_id", periodic_runs.periodic_runs()("text").alias("found"))
+    return found.select(
+        "doc_id", F.size(runs).cast("long").alias("n_runs"),
+        F.aggregate(runs, none, more_often).alias("best"),
+        F.sha2(lines.cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("found.collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    ).select("doc_id", "n_runs", "best.*",
+             F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+             "runs_sha256", "collapsed_sha256")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove per language, in each order they can be applied in."""
+    return filter_audit.audit_filters(_table(spark, folder, "documents"),
+                                      _table(spark, folder, "labels"))

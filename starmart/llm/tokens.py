@@ -12,6 +12,7 @@ import base64
 import os
 import re
 from array import array
+from collections.abc import Callable
 from functools import lru_cache
 
 import tiktoken
@@ -42,25 +43,37 @@ class WordIds(dict):
         return ids
 
 
-class TextEncoder:
-    """Encodes texts to little-endian unsigned 32-bit ids, as ordinary text throughout."""
+class WordEncoder:
+    """Encodes texts word by word to little-endian unsigned 32-bit ids.
 
-    def __init__(self, path: str, remember: int = 600_000):
-        with open(path, "rb") as file:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-        self.vocabulary = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks,
-                                            special_tokens={})
-        self.words = WordIds(self.vocabulary.encode_ordinary, remember)
+    ``encode_ordinary`` gives the ids of a text as a list. It is only asked about words
+    not met before, and about whole texts where a gap's length matters.
+    """
+
+    def __init__(self, encode_ordinary: Callable[[str], list[int]], remember: int = 600_000):
+        self.encode_ordinary = encode_ordinary
+        self.words = WordIds(encode_ordinary, remember)
 
     def encode(self, text: str | None) -> bytes:
         if not text:
             return b""
         if _LONG_GAP.search(text):
-            return array("I", self.vocabulary.encode_ordinary(text)).tobytes()
+            return array("I", self.encode_ordinary(text)).tobytes()
         first, *rest = text.split(" ")
-        start = array("I", self.vocabulary.encode_ordinary(first)).tobytes()
+        start = array("I", self.encode_ordinary(first)).tobytes()
         return start + b"".join(map(self.words.__getitem__, rest))
 
+
+class TextEncoder(WordEncoder):
+    """A word encoder for a vocabulary file; texts are ordinary text throughout."""
+
+    def __init__(self, path: str, remember: int = 600_000):
+        with open(path, "rb") as file:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+        self.vocabulary = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks,
+                                            special_tokens={})
+        super().__init__(self.vocabulary.encode_ordinary, remember)
+
     def token_bytes(self) -> list[int]:
         """The number of bytes each id stands for."""
         size = self.vocabulary.max_token_value + 1

@@ -5,9 +5,11 @@ Words are runs of bytes other than ASCII white space, with A-Z in lower case.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -41,6 +43,17 @@ def _powers_upto(n: int) -> np.ndarray:
     return _powers
 
 
+def text_slices(texts: pa.Array, most: int = 4_000_000) -> Iterator[pa.Array]:
+    """Neighbouring texts in slices of about ``most`` bytes; a longer text is alone in its own."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
+    at = 0
+    while at < len(texts):
+        before = ends[at - 1] if at else 0
+        end = max(at + 1, int(np.searchsorted(ends, before + most, "right")))
+        yield texts.slice(at, end - at)
+        at = end
+
+
 def word_hashes(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash per word of all texts, and where each text's words begin.
 
