@@ -4,7 +4,8 @@ A short item shares so few of a long document's shingles that their Jaccard
 similarity says little. Items are therefore partitioned by size, and documents are
 searched in overlapping windows fit for each partition, where an item that is
 contained makes up a good part of the window and so shares MinHash values with
-it. Each candidate is then verified against the whole document: the share of the
+it. Items of few shingles are looked up by each of them instead, which misses none.
+Each candidate is then verified against the whole document: the share of the
 item's shingles that the document has must reach the threshold.
 
 Items are sent to the tasks in blocks of bounded size, each compared with all
@@ -22,38 +23,47 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starmart.llm.words import mix, shingle_hashes, word_hashes
+from starmart.llm.words import batch_slices, mix, shingle_hashes, word_hashes
 
 SHINGLE = 5
 THRESHOLD = 0.8
 #: With this many values, a window that holds 80 % of an item is missed less than once in 100.
 HASHES = 32
 BLOCK_CHARS = 32_000_000
+#: Items with fewer shingles are found by any single one.
+FEW = 16
 _FACTORS = mix(np.arange(1, HASHES + 1, dtype=np.uint64) * np.uint64(0xA24BAED4963EE407)) | np.uint64(1)
 
 
 class ItemIndex:
-    """MinHash values of a block of items, by size partition."""
+    """MinHash values of a block of items, by size partition, and all shingles of short items."""
 
     def __init__(self, ids: list, texts: list[str], shingle: int):
         self.ids, self.sets = [], []
         self.partitions: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
         words, start = word_hashes(texts)
         members: dict[int, list[int]] = {}
+        short: list[int] = []
         runs, begin = shingle_hashes(words, start, shingle)
         for i, item in enumerate(ids):
             if start[i + 1] - start[i] >= shingle:
                 run = runs[begin[i]:begin[i + 1]]
-                members.setdefault(max(4, int(len(run)).bit_length()), []).append(len(self.ids))
-                self.ids.append(item)
                 self.sets.append(np.unique(run))
+                rows = short if len(self.sets[-1]) < FEW else members.setdefault(
+                    int(len(run)).bit_length(), [])
+                rows.append(len(self.ids))
+                self.ids.append(item)
+        every = np.concatenate([self.sets[r] for r in short] or [np.zeros(0, np.uint64)])
+        order = np.argsort(every, kind="stable")
+        self.short = every[order], np.repeat(short, [len(self.sets[r]) for r in short])[order]
         for size, rows in members.items():
             least = np.array([[(self.sets[r] * f).min() for r in rows] for f in _FACTORS])
             order = np.argsort(least, axis=1, kind="stable")
             self.partitions[1 << size] = [(v[o], np.array(rows)[o]) for v, o in zip(least, order)]
 
     def candidates(self, run: np.ndarray, start: np.ndarray) -> np.ndarray:
-        """Pairs (document number, item number) that share a MinHash value in some window.
+        """Pairs (document number, item number) that share a MinHash value in some window,
+        or any shingle if the item is short.
 
         ``run`` has the shingles of all documents in order, ``start`` where each
         begins. A window is two neighbouring blocks, each as long as the longest
@@ -63,6 +73,12 @@ class ItemIndex:
         length = np.diff(start)
         docs = np.flatnonzero(length)
         hashed = None
+        values, items = self.short
+        if len(values):
+            low, high = (np.searchsorted(values, run, side) for side in ("left", "right"))
+            for at in np.flatnonzero(low < high):
+                doc = np.searchsorted(start, at, "right") - 1
+                found += [(doc, item) for item in items[low[at]:high[at]]]
         for size, tables in self.partitions.items():
             blocks = -(-length[docs] // size)
             owner = np.repeat(docs, blocks)
@@ -92,16 +108,16 @@ def _search(docs: DataFrame, index: ItemIndex, item_type: T.DataType, shingle: i
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items = sent.value
         for batch in batches:
-            ids = batch.column(0)
-            for at in range(0, len(batch), 1000):
-                words, start = word_hashes(batch.column(1).slice(at, 1000).to_pylist())
+            for part in batch_slices(batch, 1):
+                ids = part.column(0)
+                words, start = word_hashes(part.column(1).to_pylist())
                 runs, begin = shingle_hashes(words, start, shingle)
                 rows = []
                 for doc, item in items.candidates(runs, begin):
                     wanted = items.sets[item]
                     shared = int(np.isin(wanted, runs[begin[doc]:begin[doc + 1]]).sum())
                     if shared >= threshold * len(wanted):
-                        rows.append((ids[at + int(doc)].as_py(), items.ids[item], shared,
+                        rows.append((ids[int(doc)].as_py(), items.ids[item], shared,
                                      len(wanted), shared / len(wanted)))
                 if rows:
                     yield pa.RecordBatch.from_pydict(

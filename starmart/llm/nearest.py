@@ -111,6 +111,16 @@ def _matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return ids, flat.reshape(len(ids), -1)
 
 
+def _once(ids: np.ndarray, matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One row per id; of different vectors under one id the smallest by components."""
+    if len(np.unique(ids)) < len(ids):
+        order = np.lexsort((*matrix.T[::-1], ids))
+        ids, matrix = ids[order], matrix[order]
+        first = np.append(True, ids[1:] != ids[:-1])
+        ids, matrix = ids[first], matrix[first]
+    return ids, matrix
+
+
 def _found(rows: Iterator[tuple[int, int, int]]) -> pa.Table:
     columns = list(zip(*rows)) or [(), (), ()]
     names = ["query_id", "vec_id", "score"]
@@ -126,7 +136,7 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 20, scal
     the smaller id, and fewer than k others give fewer rows. Vectors that are
     NULL or empty or hold a NULL or non-finite component take no part; vectors are
     compared with those of equal length only. Scores outside the 64-bit range are
-    cut to it. Other columns are ignored; an empty table gives no rows.
+    cut to it. Rows repeated under one id count once. Other columns are ignored; an empty table gives no rows.
     """
     def prepared(frame: DataFrame) -> DataFrame:
         x = F.col(vector_col).cast("array<double>")
@@ -150,7 +160,7 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 20, scal
 
     def whole_numbers(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         ids, matrix = _matrix(table)
-        return ids, np.floor(scale * matrix)
+        return _once(ids, np.floor(scale * matrix))
 
     def at_home(_: tuple, own: pa.Table, asking: pa.Table) -> pa.Table:
         if not own.num_rows or not asking.num_rows:
@@ -163,7 +173,8 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 20, scal
         if not own.num_rows or not asking.num_rows:
             return _found(iter(()))
         (ids, matrix), (query_ids, wanted) = whole_numbers(own), whole_numbers(asking)
-        floor = asking.column("floor").to_numpy()
+        given, first = np.unique(asking.column("vec_id").to_numpy(), return_index=True)
+        floor = asking.column("floor").to_numpy()[first][np.searchsorted(given, query_ids)]
         return _found(search(BallTree(matrix), ids, wanted, query_ids, floor, k))
 
     near = stored(everything.groupBy("shard", "dim").cogroup(

@@ -127,7 +127,8 @@ def pack(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", capaci
     it), ``length``, ``doc_tokens``, ``sequence_id``, ``offset`` (where it begins
     in its sequence) and ``ids`` (little-endian unsigned 32-bit). Sequences hold
     ``capacity`` ids, a power of two; the last few of a partition hold a smaller
-    power of two, so none needs padding. NULL and empty texts are the end id
+    power of two, so none needs padding. An end-of-text mark in a text is the vocabulary's
+    special token. NULL and empty texts are the end id
     alone; repeated rows are packed each; other columns are ignored; an empty
     table gives no rows.
     """
@@ -139,7 +140,7 @@ def pack(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", capaci
                           + T._parse_datatype_string(PIECE_COLUMNS).fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = text_encoder(path).encode
+        encode = text_encoder(path).encode_marked
         end = END_OF_TEXT.to_bytes(4, "little")
         packer = Packer(capacity, waiting, TaskContext.get().partitionId() << 40)
         names, id_type = [f.name for f in schema.fields], None

@@ -20,6 +20,8 @@ import tiktoken
 VOCABULARY = "byte_bpe_50k.tiktoken"
 # How the vocabulary splits a text before merging bytes; it belongs to the vocabulary.
 SPLIT = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+#: The vocabulary's one special token and its id.
+END_MARK = ("<|endoftext|>", 50256)
 # A space inside or at the end of a longer gap: there the ids depend on the whole gap.
 _LONG_GAP = re.compile(r"\s (?:\s|\Z)")
 
@@ -74,6 +76,12 @@ class TextEncoder(WordEncoder):
                                             special_tokens={})
         super().__init__(self.vocabulary.encode_ordinary, remember)
 
+    def encode_marked(self, text: str | None) -> bytes:
+        """As ``encode``, but the text's end-of-text marks become END_MARK's id."""
+        mark, number = END_MARK
+        parts = (text or "").split(mark)
+        return number.to_bytes(4, "little").join(map(self.encode, parts))
+
     def token_bytes(self) -> list[int]:
         """The number of bytes each id stands for."""
         size = self.vocabulary.max_token_value + 1

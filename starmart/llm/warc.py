@@ -47,8 +47,8 @@ def first_captures(pages: DataFrame) -> DataFrame:
                                          F.max("capture").alias("last"))
               .where("first < last").drop("last"))
     again = (keys.join(firsts, "digest").where("capture > first")
-             .select("capture", "first").distinct())
-    return pages.join(again, "capture", "left")
+             .select("capture", "digest", "first").distinct())
+    return pages.join(again, ["capture", "digest"], "left")
 
 
 def write_archives(pages: DataFrame, path: str, date: str, id_col: str = "page_id",
@@ -57,7 +57,8 @@ def write_archives(pages: DataFrame, path: str, date: str, id_col: str = "page_i
 
     Of equal payloads the one with the smallest id is kept as a response and the
     others become revisits of it; payloads under 100 bytes are always responses.
-    A NULL html is an empty payload, and a NULL url an empty address.
+    A NULL html is an empty payload, and a NULL url an empty address. Rows repeated under
+    one id are written each, also with different payloads.
     """
     rows = first_captures(pages.select(
         F.col(id_col).alias("capture"),
