@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.plans.star import FACTS, fact_column
+from starmart.plans.star import FACTS, fact_source, with_keys
 
 
 def fact_columns(name: str) -> list[str]:
@@ -31,8 +31,8 @@ def build_fact(name: str, staged: DataFrame, loaded_at: dt.datetime,
     if row_id is None:
         row_id = F.col("id") if "id" in staged.columns else F.monotonically_increasing_id()
     stamp = F.lit(loaded_at).cast("timestamp")
-    cols = [row_id.cast("bigint").alias("id")]
-    stored = tuple(staged.columns)
-    cols += [fact_column(expr, stored).alias(col) for col, expr in fact.columns]
-    cols += [stamp.alias("data_input_at"), stamp.alias("data_update_at")]
-    return staged.select(*cols)
+    staged = with_keys(staged, *(held for _, held in fact.columns if held.startswith("dim_")))
+    return staged.select(
+        row_id.cast("bigint").alias("id"),
+        *(F.col(fact_source(held)).alias(column) for column, held in fact.columns),
+        stamp.alias("data_input_at"), stamp.alias("data_update_at"))

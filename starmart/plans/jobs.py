@@ -8,6 +8,7 @@ warehouse in the session's scratch folder (``starmart.session.scratch_root``).
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 
@@ -20,7 +21,7 @@ from starmart.operators import constraints, reports
 from starmart.operators import staging as st
 from starmart.plans.star import FACT_BY_SUBJECT
 from starmart.plans.store import BatchStore
-from starmart.plans.warehouse import Warehouse, load_subject
+from starmart.plans.warehouse import Warehouse, load_sources
 from starmart.schemas import STAGING_SCHEMAS
 from starmart.session import scratch_root
 from starmart.sources.sql import STAGING_PRODUCT_SALES_SQL, source_sql as _source_sql
@@ -33,8 +34,7 @@ def load_subjects(spark: SparkSession, src: Mapping[str, DataFrame],
     They go into a new warehouse in the session's scratch folder.
     """
     root = f"{scratch_root(spark)}/warehouse-{uuid.uuid4().hex[:8]}"
-    for subject in subjects:
-        load_subject(spark, src, subject, root, subject)
+    load_sources(spark, src, root, "load", dt.datetime.now(dt.timezone.utc), tuple(subjects))
     return Warehouse(spark, root)
 
 

@@ -12,13 +12,18 @@ from starmart.session import scratch_root
 from starmart.sources.tables import read_sources
 
 
-def store_frames(recorded: DataFrame, usable: Column, path: str) -> DataFrame:
+def store_frames(recorded: DataFrame, usable: Column, path: str,
+                 zones: DataFrame | None = None) -> DataFrame:
     """Write the first usable recording of each frame to ``{path}/frames``, and read it back.
 
-    Unusable recordings go to ``{path}/rejects`` as they are.
+    With ``zones`` each frame is stored with its active zone. Unusable recordings go to
+    ``{path}/rejects`` as they are.
     """
     recorded.filter(~usable).write.parquet(f"{path}/rejects")
-    rec.first_recordings(recorded.filter(usable)).write.parquet(f"{path}/frames")
+    frames = rec.first_recordings(recorded.filter(usable))
+    if zones is not None:
+        frames = rec.with_zones(frames, zones)
+    frames.write.parquet(f"{path}/frames")
     return recorded.sparkSession.read.parquet(f"{path}/frames")
 
 
@@ -33,8 +38,8 @@ def hand_frames_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def pose_frames_table(spark: SparkSession, base_dir: str) -> DataFrame:
     recorded = read_sources(spark, base_dir, ("pose_frames",))["pose_frames"]
-    frames = store_frames(recorded, rec.usable_pose(), _new_path(spark, "pose-frames"))
-    return rec.with_zones(frames, motion.zones_frame(spark))
+    return store_frames(recorded, rec.usable_pose(), _new_path(spark, "pose-frames"),
+                        motion.zones_frame(spark))
 
 
 def _submissions(spark: SparkSession, base_dir: str) -> DataFrame:

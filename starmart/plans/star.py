@@ -10,12 +10,12 @@ a fact resolves every dimension by projection, never by a join.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from starmart.functions.keys import key_check, key_id, key_text
+from starmart.functions.keys import key_check, key_id
+from starmart.operators.constraints import Rule
 
 USER_SUBJECTS = ("staging_product_customer", "staging_product_view", "staging_product_like",
                  "staging_post_create", "staging_post_tag_user", "staging_post_view",
@@ -28,190 +28,120 @@ POST_SUBJECTS = ("staging_post_create", "staging_post_tag_user", "staging_post_v
 TAG_SUBJECTS = ("staging_post_tag_user", "staging_post_view", "staging_post_like")
 ALL_SUBJECTS = ("staging_product_sales",) + USER_SUBJECTS
 
-PRODUCT_KEY = ("type", "size")
-LOCATION_KEY = ("area", "district")
-USER_KEY = ("original_user_id", "is_official", "is_anonymous", "age_range", "learning_level",
-            "gender", "reason", "location_id")
-POST_KEY = ("original_post_id", "title", "event_date", "event_time", "event_location",
-            "description", "is_event")
-POST_TAG_KEY = ("post_id", "tag")
 
 
-def location_id() -> Column:
-    return key_id(list(LOCATION_KEY))
-
-
-def product_id() -> Column:
-    return key_id(list(PRODUCT_KEY))
-
-
-def post_id() -> Column:
-    return key_id(list(POST_KEY))
-
-
-def _user_key_columns() -> list[Column]:
-    return [F.col(c) for c in USER_KEY[:-1]] + [location_id()]
-
-
-def user_id() -> Column:
-    return key_id(_user_key_columns(), list(USER_KEY))
-
-
-def _post_tag_key_columns() -> list[Column]:
-    return [post_id(), F.col("tag")]
+def id_column_name(dim: str) -> str:
+    """Name of the internal staged column with a row's key in dimension ``dim``."""
+    return f"_{dim}_id"
 
 
-def post_tag_id() -> Column:
-    return key_id(_post_tag_key_columns(), list(POST_TAG_KEY))
+def check_column_name(dim: str) -> str:
+    """Name of the internal staged column that tells apart keys of equal hashes."""
+    return f"_{dim}_check"
 
 
 @dataclass(frozen=True)
 class Dimension:
-    """A dimension: its natural key, how staged rows give that key, and its feeders."""
+    """A dimension: the staged columns that make up its natural key, and its feeders."""
 
     name: str
     key: tuple[str, ...]
     subjects: tuple[str, ...]
     surrogate: bool = True
-    # Output column -> expression over staged columns (default: the column itself).
-    derived: dict[str, object] = field(default_factory=dict)
-    columns: tuple[str, ...] = ()
-
-    def key_columns(self, stored: tuple[str, ...] = ()) -> list[Column]:
-        """Key columns over staged rows; derived parts come from stored ids when present."""
-        cols = []
-        for k in self.key:
-            maker = self.derived.get(k)
-            parent = DERIVED_FROM.get(k)
-            if maker is not None and parent is not None and id_column_name(parent) in stored:
-                cols.append(F.col(id_column_name(parent)).alias(k))
-            elif maker is not None:
-                cols.append(maker().alias(k))
-            else:
-                cols.append(F.col(k))
-        return cols
-
-    def id_column(self) -> Column:
-        return key_id(self.key_columns(), list(self.key))
-
-    def check_column(self) -> Column:
-        return key_check(self.key_columns(), list(self.key))
-
-    def staged_columns(self) -> set[str]:
-        """The staged columns this dimension reads."""
-        needed = set()
-        for k in self.key:
-            if k == "location_id":
-                needed |= set(LOCATION_KEY)
-            elif k == "post_id":
-                needed |= set(POST_KEY)
-            else:
-                needed.add(k)
-        return needed
-
-
-DIMENSIONS: dict[str, Dimension] = {
-    "dim_date": Dimension("dim_date", ("full_day",), ALL_SUBJECTS, surrogate=False,
-                          columns=("full_day", "year", "month", "day")),
-    "dim_product": Dimension("dim_product", PRODUCT_KEY, PRODUCT_SUBJECTS,
-                             columns=("id", "type", "size")),
-    "dim_location": Dimension("dim_location", LOCATION_KEY, USER_SUBJECTS,
-                              columns=("id", "area", "district")),
-    "dim_post": Dimension("dim_post", POST_KEY, POST_SUBJECTS,
-                          columns=("id",) + POST_KEY),
-    "dim_users": Dimension("dim_users", USER_KEY, USER_SUBJECTS,
-                           derived={"location_id": location_id},
-                           columns=("id",) + USER_KEY),
-    "dim_post_tag": Dimension("dim_post_tag", POST_TAG_KEY, TAG_SUBJECTS,
-                              derived={"post_id": post_id},
-                              columns=("id", "tag", "post_id")),
-}
-
-# Derived key parts and the dimension whose id they are.
-DERIVED_FROM = {"location_id": "dim_location", "post_id": "dim_post"}
-
-
-def id_column_name(dim: str) -> str:
-    """Name of the stored column holding a staged row's id in dimension ``dim``."""
-    return f"_{dim}_id"
+    #: Another dimension whose id is stored here as well, and the column for it.
+    parent: tuple[str, str] | None = None
+
+    @property
+    def stored(self) -> dict[str, str]:
+        """Stored columns, and the staged column each is taken from."""
+        own = {k: k for k in self.key}
+        return own | {self.parent[1]: id_column_name(self.parent[0])} if self.parent else own
+
+    @property
+    def hashed(self) -> list[str]:
+        """The staged columns that are hashed to the row's key."""
+        above = self.parent[0] if self.parent else None
+        return [*self.key, *([id_column_name(above), check_column_name(above)] if above else [])]
+
+    @property
+    def columns(self) -> tuple[str, ...]:
+        return (("id",) if self.surrogate else ()) + tuple(self.stored)
+
+
+DIMENSIONS: dict[str, Dimension] = {d.name: d for d in (
+    Dimension("dim_date", ("full_day", "year", "month", "day"), ALL_SUBJECTS, surrogate=False),
+    Dimension("dim_product", ("type", "size"), PRODUCT_SUBJECTS),
+    Dimension("dim_location", ("area", "district"), USER_SUBJECTS),
+    Dimension("dim_post", ("original_post_id", "title", "event_date", "event_time",
+                           "event_location", "description", "is_event"), POST_SUBJECTS),
+    Dimension("dim_users", ("original_user_id", "is_official", "is_anonymous", "age_range",
+                            "learning_level", "gender", "reason"), USER_SUBJECTS,
+              parent=("dim_location", "location_id")),
+    Dimension("dim_post_tag", ("tag",), TAG_SUBJECTS, parent=("dim_post", "post_id")),
+)}
 
+# Parents first: a child dimension's key holds its parent's.
+DIMENSION_ORDER = tuple(DIMENSIONS)
 
-def check_column_name(dim: str) -> str:
-    return f"_{dim}_check"
 
+def with_keys(df: DataFrame, *names: str) -> DataFrame:
+    """Add the hashed keys of the named dimensions, and of their parents, where absent.
 
-def with_stored_keys(df: DataFrame, subject: str) -> DataFrame:
-    """Add the ids and collision checks of every dimension ``subject`` feeds.
-
-    They are stored with the staging rows, so dimensions and facts read them back
-    instead of hashing long keys again. The post key, which holds the whole
-    description, is serialized once per row and hashed for both post ids.
+    A job that looks rows up by the million computes the keys of what it looks up once,
+    before the join, and carries numbers from there on.
     """
-    cols = []
-    if subject in POST_SUBJECTS:
-        df = df.withColumn("_post_key", key_text(list(POST_KEY)))
-    for name in DIMENSION_ORDER:
+    for name in names:
         dim = DIMENSIONS[name]
-        if not (dim.surrogate and subject in dim.subjects):
+        if not dim.surrogate or id_column_name(name) in df.columns:
             continue
-        if name == "dim_post":
-            ident, check = F.xxhash64("_post_key"), F.hash("_post_key")
-        elif name == "dim_post_tag":
-            text = key_text([F.xxhash64("_post_key"), F.col("tag")], list(POST_TAG_KEY))
-            ident, check = F.xxhash64(text), F.hash(text)
-        else:
-            ident, check = dim.id_column(), dim.check_column()
-        cols += [ident.alias(id_column_name(name)), check.alias(check_column_name(name))]
-    out = df.select("*", *cols)
-    return out.drop("_post_key") if subject in POST_SUBJECTS else out
+        if dim.parent:
+            df = with_keys(df, dim.parent[0])
+        df = df.withColumns({id_column_name(name): key_id(dim.hashed),
+                             check_column_name(name): key_check(dim.hashed)})
+    return df
 
 
-# Parents first: a child dimension's key holds its parent's id.
-DIMENSION_ORDER = ("dim_date", "dim_product", "dim_location", "dim_post", "dim_users",
-                   "dim_post_tag")
+def dimensions_of(subject: str) -> list[str]:
+    return [name for name, dim in DIMENSIONS.items() if subject in dim.subjects]
 
 
 @dataclass(frozen=True)
 class Fact:
-    """A fact table: its subject and its columns as (name, expression over staged rows)."""
+    """A fact table: its subject, and per column the staged column or dimension it holds."""
 
     name: str
     subject: str
     columns: tuple[tuple[str, str], ...]
 
 
-_RESOLVERS = {
-    "product": product_id,
-    "user": user_id,
-    "post": post_id,
-    "post_tag": post_tag_id,
-    "date": lambda: F.col("full_day"),
-}
-_RESOLVER_DIMENSION = {"product": "dim_product", "user": "dim_users", "post": "dim_post",
-                       "post_tag": "dim_post_tag"}
-
 FACTS: dict[str, Fact] = {f.name: f for f in (
     Fact("fact_product_sales", "staging_product_sales",
-         (("product_id", "product"), ("unit_price", "=unit_price"), ("quantity", "=quantity"),
-          ("pay_date_id", "date"))),
+         (("product_id", "dim_product"), ("unit_price", "unit_price"), ("quantity", "quantity"),
+          ("pay_date_id", "dim_date"))),
     Fact("fact_product_customer", "staging_product_customer",
-         (("product_id", "product"), ("pay_date_id", "date"), ("customer_id", "user"))),
+         (("product_id", "dim_product"), ("pay_date_id", "dim_date"),
+          ("customer_id", "dim_users"))),
     Fact("fact_product_view", "staging_product_view",
-         (("product_id", "product"), ("view_by_user_id", "user"), ("view_date_id", "date"))),
+         (("product_id", "dim_product"), ("view_by_user_id", "dim_users"),
+          ("view_date_id", "dim_date"))),
     Fact("fact_product_like", "staging_product_like",
-         (("product_id", "product"), ("like_by_user_id", "user"), ("like_date_id", "date"))),
+         (("product_id", "dim_product"), ("like_by_user_id", "dim_users"),
+          ("like_date_id", "dim_date"))),
     Fact("fact_post_create", "staging_post_create",
-         (("post_id", "post"), ("created_date_id", "date"), ("user_id", "user"))),
+         (("post_id", "dim_post"), ("created_date_id", "dim_date"), ("user_id", "dim_users"))),
     Fact("fact_post_tag_user", "staging_post_tag_user",
-         (("post_tag_id", "post_tag"), ("created_date_id", "date"), ("user_id", "user"))),
+         (("post_tag_id", "dim_post_tag"), ("created_date_id", "dim_date"),
+          ("user_id", "dim_users"))),
     Fact("fact_post_view", "staging_post_view",
-         (("post_tag_id", "post_tag"), ("view_by_user_id", "user"), ("view_date_id", "date"))),
+         (("post_tag_id", "dim_post_tag"), ("view_by_user_id", "dim_users"),
+          ("view_date_id", "dim_date"))),
     Fact("fact_post_like", "staging_post_like",
-         (("post_tag_id", "post_tag"), ("like_by_user_id", "user"), ("like_date_id", "date"))),
+         (("post_tag_id", "dim_post_tag"), ("like_by_user_id", "dim_users"),
+          ("like_date_id", "dim_date"))),
     Fact("fact_user_account_register", "staging_user_account_register",
-         (("user_id", "user"), ("register_date_id", "date"))),
+         (("user_id", "dim_users"), ("register_date_id", "dim_date"))),
     Fact("fact_user_account_login", "staging_user_account_login",
-         (("user_id", "user"), ("login_date_id", "date"))),
+         (("user_id", "dim_users"), ("login_date_id", "dim_date"))),
 )}
 
 FACT_BY_SUBJECT: dict[str, Fact] = {f.subject: f for f in FACTS.values()}
@@ -219,11 +149,22 @@ FACT_BY_SUBJECT: dict[str, Fact] = {f.subject: f for f in FACTS.values()}
 WAREHOUSE_TABLES = DIMENSION_ORDER + tuple(FACTS)
 
 
-def fact_column(expr: str, stored: tuple[str, ...] = ()) -> Column:
-    """The expression of a fact column over staged rows (stored ids used when present)."""
-    if expr.startswith("="):
-        return F.col(expr[1:])
-    dim = _RESOLVER_DIMENSION.get(expr)
-    if dim is not None and id_column_name(dim) in stored:
-        return F.col(id_column_name(dim))
-    return _RESOLVERS[expr]()
+def fact_source(held: str) -> str:
+    """The staged column that a fact column is taken from."""
+    if held not in DIMENSIONS:
+        return held
+    return id_column_name(held) if DIMENSIONS[held].surrogate else "full_day"
+
+
+def warehouse_rules() -> list[Rule]:
+    """The keys, references and number ranges that the warehouse's tables declare."""
+    key = lambda table: "full_day" if table == "dim_date" else "id"
+    rules = [Rule("pk", table, key(table), of_table=True) for table in WAREHOUSE_TABLES]
+    for name, dim in DIMENSIONS.items():
+        rules.append(Rule("unique", name, tuple(dim.stored), of_table=True))
+        if dim.parent:
+            rules.append(Rule("fk", name, dim.parent[1], (dim.parent[0], "id")))
+    rules += [Rule("fk", fact.name, column, (held, key(held)))
+              for fact in FACTS.values() for column, held in fact.columns if held in DIMENSIONS]
+    return rules + [Rule("range", "dim_product", "size", limit="decimal(6,3)"),
+                    Rule("range", "fact_product_sales", "unit_price", limit="decimal(8,2)")]

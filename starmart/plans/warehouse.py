@@ -5,13 +5,13 @@ table. For one batch it:
 
 1. appends every subject's staged rows to its staging table, each with a fresh
    row id and the rule it breaks, if any (one pass over the staging plan);
-2. sets the rejected rows aside in ``warehouse_rejects`` (or fails, when asked);
-3. appends the absent keys of each dimension, parents before children, reading
-   only the key columns of the accepted rows just written;
+2. sets the rejected rows aside in ``warehouse_rejects`` (when asked, any such row
+   fails the load before anything is written);
+3. appends the absent keys of each dimension, parents before children, found by
+   the hashed keys of the accepted rows just written;
 4. appends one fact per accepted staged row, a projection of the row that
    reuses its staging row id, stamped with the batch id and load time;
-5. fails if any new surrogate id collides with a different key, else commits
-   the batch by writing its marker last.
+5. commits the batch by writing its marker last.
 
 A batch id that is already committed is skipped, so replaying a load is a
 no-op. Everything written before the marker is invisible to readers.
@@ -20,7 +20,9 @@ no-op. Everything written before the marker is invisible to readers.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+import uuid
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,11 +30,13 @@ from pyspark.sql import functions as F
 from starmart.operators import dimensions as dims
 from starmart.operators.facts import build_fact, fact_columns
 from starmart.operators.rejects import RULE, rejected, with_rule
-from starmart.operators.staging import stage_all
-from starmart.plans.star import (DIMENSION_ORDER, DIMENSIONS, FACT_BY_SUBJECT, WAREHOUSE_TABLES,
-                                 with_stored_keys)
+from starmart.operators.staging import (CONTENTS, PROFILES, STAGING_JOBS, post_contents, stage_all,
+                                        user_profiles)
+from starmart.plans.star import (DIMENSION_ORDER, DIMENSIONS, FACT_BY_SUBJECT, POST_SUBJECTS,
+                                 USER_SUBJECTS, WAREHOUSE_TABLES, dimensions_of, with_keys)
 from starmart.plans.store import BatchStore, Written, counts_frame
 from starmart.schemas import STAGING_SCHEMAS
+from starmart.session import scratch_root
 
 REJECTS_TABLE = "warehouse_rejects"
 
@@ -75,52 +79,73 @@ class Warehouse:
         return counts_frame(self.spark, self.store.row_counts(WAREHOUSE_TABLES))
 
 
+def with_key_tables(spark: SparkSession, src: Mapping[str, DataFrame],
+                    subjects: Sequence[str] | None = None) -> dict[str, DataFrame]:
+    """``src`` with the profiles and post contents that the subjects need, stored once.
+
+    Their long texts are then hashed once per profile and post, whatever the number of
+    events and subjects, and dimensions fetch them from here.
+    """
+    out = dict(src)
+    for name, build, readers in ((PROFILES, user_profiles, USER_SUBJECTS),
+                                 (CONTENTS, post_contents, POST_SUBJECTS)):
+        if name not in out and set(readers) & set(subjects or STAGING_JOBS):
+            path = f"{scratch_root(spark)}/keys{name}-{uuid.uuid4().hex}"
+            build(src).write.parquet(path)
+            out[name] = spark.read.parquet(path)
+    return out
+
+
+def _key_texts(src: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The table that holds each dimension's texts, where ``src`` has one."""
+    holders = {"dim_location": PROFILES, "dim_users": PROFILES, "dim_post": CONTENTS}
+    return {dim: src[name] for dim, name in holders.items() if name in src}
+
+
 def warehouse_load(spark: SparkSession, staged_by_subject: Mapping[str, DataFrame], path: str,
-                   batch_id: str, loaded_at: dt.datetime, fail_on_reject: bool = False
-                   ) -> dict[str, int]:
-    """Load one batch of staged rows; returns committed row counts per warehouse table."""
+                   batch_id: str, loaded_at: dt.datetime, fail_on_reject: bool = False,
+                   src: Mapping[str, DataFrame] | None = None,
+                   also: Sequence[Written] = ()) -> dict[str, int]:
+    """Load one batch of staged rows; returns committed row counts per warehouse table.
+
+    ``src`` may be the sources that they were staged from, as :func:`with_key_tables`
+    gives them; texts are then fetched there and not from the staged rows. ``also`` names
+    further tables of the batch, written already, that become visible with it.
+    """
     store = BatchStore(spark, path)
     batch_id = str(batch_id)
     if store.is_committed(batch_id):
         return store.row_counts(WAREHOUSE_TABLES)
+    ruled = {subject: with_rule(staged) for subject, staged in staged_by_subject.items()}
+    if fail_on_reject:
+        broken = [df.where(F.col(RULE).isNotNull()).select(RULE) for df in ruled.values()]
+        if n_broken := reduce(DataFrame.unionAll, broken).count():
+            raise RejectedRows(f"batch {batch_id}: {n_broken} staged rows cannot be stored")
 
-    written: list[Written] = []
+    written: list[Written] = list(also)
     accepted: dict[str, DataFrame] = {}
     reject_parts = []
     accepted_rows: dict[str, int] = {}
-    for subject, staged in staged_by_subject.items():
-        ruled = with_rule(staged)
-        ruled = with_stored_keys(ruled, subject)
-        w = store.append_with_ids(subject, batch_id, ruled, stats={
-            "accepted": F.count(F.when(F.col(RULE).isNull(), True))})
+    for subject, staged in ruled.items():
+        w = store.append_with_ids(subject, batch_id, with_keys(staged, *dimensions_of(subject)),
+                                  stats={"accepted": F.count(F.when(F.col(RULE).isNull(), True))})
         written.append(w)
         accepted_rows[subject] = int(w.stats["accepted"])
         back = spark.read.parquet(w.path)
         accepted[subject] = back.filter(F.col(RULE).isNull()).drop(RULE)
-        public_cols = ["id"] + STAGING_SCHEMAS[subject].fieldNames() + [RULE]
-        reject_parts.append(rejected(back.select(*public_cols).drop("id"), subject))
-
-    n_rejected = sum(w.rows for w in written) - sum(accepted_rows.values())
-    if fail_on_reject and n_rejected > 0:
-        raise RejectedRows(f"batch {batch_id}: {n_rejected} staged rows cannot be stored")
-    rejects = reject_parts[0]
-    for part in reject_parts[1:]:
-        rejects = rejects.unionByName(part)
-    written.append(store.write(REJECTS_TABLE, batch_id, rejects, rows=n_rejected))
-
+        if accepted_rows[subject] < w.rows:
+            reject_parts.append(rejected(
+                back.select(*STAGING_SCHEMAS[subject].fieldNames(), RULE), subject))
+    if reject_parts:
+        n_rejected = (sum(w.rows for w in written[len(also):]) - sum(accepted_rows.values()))
+        written.append(store.write(REJECTS_TABLE, batch_id,
+                                   reduce(DataFrame.unionByName, reject_parts), rows=n_rejected))
+
+    texts = _key_texts(src or {})
     for name in DIMENSION_ORDER:
-        dim = DIMENSIONS[name]
-        feeders = [accepted[s] for s in dim.subjects if s in accepted]
-        if not feeders:
-            continue
-        existing = store.read(name)
-        new_rows = dims.new_dimension_rows(name, feeders, existing)
-        clash = {"clashes": F.count(F.when(F.col(dims.CONFLICT), True))} if dim.surrogate else {}
-        w = store.write(name, batch_id, new_rows, stats=clash)
-        written.append(w)
-        if w.stats.get("clashes"):
-            raise ValueError(f"{name}: two distinct keys share one surrogate id; "
-                             f"batch {batch_id} is not committed")
+        feeders = [s for s in DIMENSIONS[name].subjects if s in accepted]
+        if feeders:
+            written += _load_dimension(store, name, batch_id, feeders, accepted, texts)
 
     for subject, rows in accepted.items():
         fact = FACT_BY_SUBJECT.get(subject)
@@ -133,18 +158,49 @@ def warehouse_load(spark: SparkSession, staged_by_subject: Mapping[str, DataFram
     return store.row_counts(WAREHOUSE_TABLES)
 
 
+def _load_dimension(store: BatchStore, name: str, batch_id: str, feeders: list[str],
+                    accepted: dict[str, DataFrame], texts: dict[str, DataFrame]) -> list[Written]:
+    """Write a dimension's new rows; corrects its ids in ``accepted`` and ``texts`` if need be."""
+    new = dims.new_dimension_rows(name, [accepted[s] for s in feeders], store.read(name),
+                                  texts.get(name))
+    if not DIMENSIONS[name].surrogate:
+        return [store.write(name, batch_id, new)]
+    moved = F.col("id") != F.col(dims.KEY)
+    written = [store.write(name, batch_id, new, stats={"moved": F.count(F.when(moved, True))})]
+    others = store.read(f"moved_{name}")
+    if written[0].stats["moved"]:
+        rows = store.spark.read.parquet(written[0].path).where(moved).select("id", *dims.PAIR)
+        written.append(store.write(f"moved_{name}", batch_id, rows))
+        rows = store.spark.read.parquet(written[1].path)
+        others = rows if others is None else others.unionByName(rows)
+    if others is not None:
+        for frames, keys in ((accepted, feeders), (texts, list(texts))):
+            for key in keys:
+                if dims.id_column_name(name) in frames[key].columns:
+                    frames[key] = dims.resolve_ids(frames[key], name, others)
+    return written
+
+
 def split_by_day(staged: DataFrame, boundary: dt.date) -> tuple[DataFrame, DataFrame]:
     """Rows dated before ``boundary`` (UTC), and all others including NULL days."""
     before = F.col("full_day") < F.lit(boundary)
     return staged.filter(before), staged.filter(~F.coalesce(before, F.lit(False)))
 
 
+def load_sources(spark: SparkSession, src: Mapping[str, DataFrame], path: str, batch_id: str,
+                 loaded_at: dt.datetime, subjects: Sequence[str] | None = None) -> dict[str, int]:
+    """Stage the subjects (by default all) and load them as one batch."""
+    src = with_key_tables(spark, src, subjects)
+    return warehouse_load(spark, stage_all(src, subjects, internal=True), path, batch_id,
+                          loaded_at, src=src)
+
+
 def full_load(spark: SparkSession, src: Mapping[str, DataFrame], path: str,
               batch_id: str = "full", loaded_at: dt.datetime | None = None,
               subjects: tuple[str, ...] | None = None) -> DataFrame:
     """Stage every subject from ``src`` and load it as one batch; rows per warehouse table."""
     loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc)
-    warehouse_load(spark, stage_all(src, subjects), path, batch_id, loaded_at)
+    load_sources(spark, src, path, batch_id, loaded_at, subjects)
     return Warehouse(spark, path).row_counts()
 
 
@@ -157,12 +213,13 @@ def incremental_load(spark: SparkSession, src: Mapping[str, DataFrame], path: st
     counts equal one full load of all rows.
     """
     loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc)
-    staged = stage_all(src, subjects)
+    src = with_key_tables(spark, src, subjects)
+    staged = stage_all(src, subjects, internal=True)
     first = {s: split_by_day(df, boundary)[0] for s, df in staged.items()}
     second = {s: split_by_day(df, boundary)[1] for s, df in staged.items()}
-    warehouse_load(spark, first, path, "before", loaded_at)
-    warehouse_load(spark, second, path, "after", loaded_at)
-    warehouse_load(spark, second, path, "after", loaded_at)
+    warehouse_load(spark, first, path, "before", loaded_at, src=src)
+    warehouse_load(spark, second, path, "after", loaded_at, src=src)
+    warehouse_load(spark, second, path, "after", loaded_at, src=src)
     return Warehouse(spark, path).row_counts()
 
 
@@ -170,4 +227,4 @@ def load_subject(spark: SparkSession, src: Mapping[str, DataFrame], subject: str
                  batch_id: str, loaded_at: dt.datetime | None = None) -> dict[str, int]:
     """Run one staging job: stage it, append to its staging table, load its dimensions and fact."""
     loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc)
-    return warehouse_load(spark, stage_all(src, (subject,)), path, batch_id, loaded_at)
+    return load_sources(spark, src, path, batch_id, loaded_at, (subject,))

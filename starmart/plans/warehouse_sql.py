@@ -172,8 +172,8 @@ GROUP BY age_range, learning_level
 """
 
 
-def _pk(rule: str, table: str, col: str, unique: bool = False) -> str:
-    bad = "k IS NOT NULL AND n > 1" if unique else "k IS NULL OR n > 1"
+def _pk(rule: str, table: str, col: str) -> str:
+    bad = "k IS NULL OR n > 1"
     return (f"SELECT '{rule}' AS rule, CAST(coalesce(sum(n) FILTER (WHERE {bad}), 0) AS BIGINT) "
             f"AS violations FROM (SELECT {col} AS k, count(*) AS n FROM {table} GROUP BY {col})")
 
@@ -192,8 +192,8 @@ CONSTRAINT_CHECK = "\nUNION ALL\n".join([
     _pk("pk:tags.id", "tags", "id"),
     _pk("pk:players.id", "players", "id"),
     _pk("pk:score_submissions.seq", "score_submissions", "seq"),
-    _pk("unique:players.username", "players", "username", unique=True),
-    _pk("unique:players.player_name", "players", "player_name", unique=True),
+    _pk("unique:players.username", "players", "username"),
+    _pk("unique:players.player_name", "players", "player_name"),
     _fk("fk:user_info.user_id", "user_info", "user_id", "users", "id"),
     _fk("fk:order_history.user_id", "order_history", "user_id", "users", "id"),
     _fk("fk:product_views.user_id", "product_views", "user_id", "users", "id"),

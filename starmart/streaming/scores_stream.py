@@ -2,13 +2,15 @@
 
 - ``start_score_ingest``: each micro-batch of submissions is parsed, dropped,
   rejected or accepted as the batch ingest does, and committed to the score
-  store under the batch id ``epoch-{n}``; a replayed epoch is skipped.
-- ``start_leaderboard``: Spark keeps every player's best accepted point per game
-  as aggregation state. Each micro-batch delivers the bests that changed; since
-  bests only grow, the new top five of a game is the top five of the previous
-  top five and the changed bests, so each step touches at most a few rows per
-  game plus the batch. Every step's board is committed as a snapshot.
-- ``live_scores``: the latest running total per (match, player), as state.
+  store; a replayed micro-batch is skipped.
+- ``start_leaderboard``: bests only grow, so the new top five of a game is the
+  top five of the previous top five and the bests of the micro-batch. Every
+  step's board is committed as a snapshot.
+- ``start_live_scores``: each micro-batch commits the latest total it has per
+  player and match, with its place in the order of messages. The newest of these
+  is current, in whatever order they were committed.
+
+No stream keeps state, so none grows with the number of players or matches.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 from starmart.operators import scores as sc
 from starmart.plans.scoring import ingest_batch
 from starmart.plans.store import BatchStore
+from starmart.streaming.batches import batch_name
 
 BOARD_TABLE = "leaderboard"
 
@@ -26,7 +29,8 @@ BOARD_TABLE = "leaderboard"
 def start_score_ingest(submissions: DataFrame, players: DataFrame, path: str, checkpoint: str,
                        available_now: bool = True):
     def each(batch: DataFrame, epoch: int) -> None:
-        ingest_batch(batch.sparkSession, batch, players, path, f"epoch-{epoch}")
+        name = batch_name(batch.sparkSession, checkpoint, epoch)
+        ingest_batch(batch.sparkSession, batch, players, path, name)
 
     writer = (submissions.writeStream.foreachBatch(each)
               .option("checkpointLocation", checkpoint).queryName("score_ingest"))
@@ -36,7 +40,7 @@ def start_score_ingest(submissions: DataFrame, players: DataFrame, path: str, ch
 
 
 def accepted_bests(submissions: DataFrame, players: DataFrame) -> DataFrame:
-    """Streaming best accepted point per (game, player)."""
+    """Best accepted point per (game, player)."""
     accepted = sc.accepted_scores(sc.classify_submissions(submissions, players))
     return sc.player_bests(accepted)
 
@@ -46,21 +50,19 @@ def latest_board(spark: SparkSession, path: str) -> DataFrame | None:
     marks = [m for m in store.markers() if m["table_name"] == BOARD_TABLE]
     if not marks:
         return None
-    latest = max(marks, key=lambda m: int(m["batch"].rsplit("-", 1)[1]))
+    latest = max(marks, key=lambda m: m["committed_at"])
     return spark.read.parquet(latest["path"])
 
 
 def start_leaderboard(submissions: DataFrame, players: DataFrame, path: str, checkpoint: str,
                       k: int = 5, available_now: bool = True):
-    bests = accepted_bests(submissions, players)
-
     def each(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
         store = BatchStore(spark, path)
-        batch_id = f"epoch-{epoch}"
+        batch_id = batch_name(batch.sparkSession, checkpoint, epoch)
         if store.is_committed(batch_id):
             return
-        changed = batch.select("game", "users_id", "best")
+        changed = accepted_bests(batch, players).select("game", "users_id", "best")
         previous = latest_board(spark, path)
         if previous is not None:
             changed = changed.unionByName(previous.select("game", "users_id", "best"))
@@ -70,7 +72,7 @@ def start_leaderboard(submissions: DataFrame, players: DataFrame, path: str, che
         written = store.write(BOARD_TABLE, batch_id, board)
         store.commit(batch_id, [written])
 
-    writer = (bests.writeStream.outputMode("update").foreachBatch(each)
+    writer = (submissions.writeStream.foreachBatch(each)
               .option("checkpointLocation", checkpoint).queryName("leaderboard"))
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -84,23 +86,19 @@ def board_result(spark: SparkSession, path: str) -> DataFrame:
     return board.select("game", "position", "player_name", "best")
 
 
-def live_scores(score_updates: DataFrame) -> DataFrame:
-    """Streaming latest total per (match, player); run in update mode."""
-    return sc.last_totals(score_updates)
-
-
 def start_live_scores(score_updates: DataFrame, path: str, checkpoint: str,
                       available_now: bool = True):
-    """Commit each micro-batch's changed totals; the newest commit per key is current."""
+    """Commit the latest total of every player and match in each micro-batch."""
     def each(batch: DataFrame, epoch: int) -> None:
         store = BatchStore(batch.sparkSession, path)
-        batch_id = f"epoch-{epoch}"
+        batch_id = batch_name(batch.sparkSession, checkpoint, epoch)
         if store.is_committed(batch_id):
             return
-        rows = batch.withColumn("epoch", F.lit(epoch).cast("bigint"))
+        rows = batch.groupBy("match_id", "user_id").agg(
+            F.max_by("total", "seq").alias("total"), F.max("seq").alias("seq"))
         store.commit(batch_id, [store.write("live_totals", batch_id, rows)])
 
-    writer = (live_scores(score_updates).writeStream.outputMode("update").foreachBatch(each)
+    writer = (score_updates.writeStream.foreachBatch(each)
               .option("checkpointLocation", checkpoint).queryName("live_scores"))
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -112,5 +110,4 @@ def current_live_totals(spark: SparkSession, path: str) -> DataFrame:
     rows = store.read("live_totals")
     if rows is None:
         return spark.createDataFrame([], "match_id bigint, user_id bigint, total int")
-    return (rows.groupBy("match_id", "user_id")
-            .agg(F.max_by("total", "epoch").alias("total")))
+    return sc.last_totals(rows)

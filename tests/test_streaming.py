@@ -10,7 +10,7 @@ from starmart.plans.scoring import stored_scores
 from starmart.plans.warehouse import Warehouse, warehouse_load
 from starmart.schemas import SOURCE_SCHEMAS
 from starmart.streaming import pushup_stream, scores_stream
-from starmart.streaming.warehouse_stream import stream_warehouse_load
+from starmart.streaming.warehouse_stream import load_micro_batch, stream_warehouse_load
 from tests.fixtures import shop
 from tests.test_motion import FEATURES, _feature
 
@@ -100,3 +100,38 @@ def test_warehouse_stream_equals_batch(spark, tmp_path):
     want = {r["table_name"]: r["rows_total"]
             for r in Warehouse(spark, str(tmp_path / "b")).row_counts().collect()}
     assert got == want
+
+
+def test_events_before_their_accounts_and_posts_are_loaded(spark, tmp_path):
+    src = shop(spark)
+    # Account 1 arrives twice, the second time after all its events.
+    users = src["users"].unionAll(src["users"].where("id = 1"))
+    order = ["product_views", "post_views", "posts", "users", "posts", "users"]
+    halves = {"users": ["id <= 2", "id > 2 OR id = 1"], "posts": ["id <> 1001", "id = 1001"]}
+    lookups = {k: v for k, v in src.items() if k not in order}
+    path = str(tmp_path / "wh")
+    for number, table in enumerate(order):
+        parts = halves.get(table, ["true"])
+        part = src[table].where(parts[order[:number].count(table)])
+        load_micro_batch(spark, table, part, lookups, path, f"{table}-{number}")
+    subjects = ("staging_product_view", "staging_post_view", "staging_post_create",
+                "staging_post_tag_user", "staging_user_account_register")
+    warehouse_load(spark, stage_all(src | {"users": users}, subjects), str(tmp_path / "b"), "b",
+                   dt.datetime(2025, 1, 1, tzinfo=UTC))
+    counts = lambda where: {r["table_name"]: r["rows_total"]
+                            for r in Warehouse(spark, where).row_counts().collect()}
+    assert counts(path) == counts(str(tmp_path / "b"))
+
+
+def test_live_totals_are_the_newest_and_new_checkpoints_lose_nothing(spark, tmp_path):
+    schema = "match_id long, user_id long, total int, seq long"
+    folder, out = str(tmp_path / "in"), str(tmp_path / "out")
+    # The message with the highest seq arrives first.
+    _append(spark.createDataFrame([(1, 1, 9, 5), (1, 2, 4, 2)], schema), folder)
+    for part, checkpoint in (([(1, 1, 7, 3)], "a"), ([(2, 1, 3, 9)], "b"), ([], "b")):
+        source = _source(spark, folder, spark.createDataFrame([], schema).schema)
+        scores_stream.start_live_scores(source, out, str(tmp_path / checkpoint)).awaitTermination()
+        if part:
+            _append(spark.createDataFrame(part, schema), folder)
+    totals = {tuple(r) for r in scores_stream.current_live_totals(spark, out).collect()}
+    assert totals == {(1, 1, 9), (1, 2, 4), (2, 1, 3)}
