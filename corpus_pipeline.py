@@ -39,8 +39,10 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> D
     """Replace personal data in the texts by the name of its kind."""
     find = personal.personal_data(personal.learn_tagger(docs))
     text = F.when(F.col("text").isNotNull(), find("text")["redacted"])
-    return docs.withColumn("text", text).withColumn(
-        "n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    docs = docs.withColumn("text", text)
+    if "n_chars" in docs.columns:
+        docs = docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return docs
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
