@@ -1,10 +1,12 @@
 """Group documents whose word shingles overlap, by a join on parity sketches.
 
-A sketch has a bit per hash value and flips it for every shingle that falls there,
-so the bits in which two sketches differ never outnumber the shingles in which
+Shingles are dealt over the words of a sketch by their hash, and each is XORed into its
+word, so the places in which two sketches differ never outnumber the shingles in which
 the documents differ. The similarity asked for bounds that number for documents of
-a size band. Sketches are cut into more 64-bit words than differences allowed, so
-two similar documents agree in at least one word, and words are what the join is on.
+a size band. Sketches have more words than differences allowed, so two similar
+documents agree in some words, and words are what the join is on. Unrelated documents
+agree in none but empty ones, which are joined on only if a document has so many that
+it may agree with another in nothing else.
 
 1. Documents with equal shingle sets become one.
 2. Documents that share a sketch word with a smaller one join its group.
@@ -27,7 +29,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.components import connected_components
 from starmart.llm.storage import stored
-from starmart.llm.words import mix, shingle_hashes, word_hashes
+from starmart.llm.words import batch_slices, mix, shingle_hashes, word_hashes
 
 SHINGLE = 5
 PERCENT = 80
@@ -35,6 +37,8 @@ PERCENT = 80
 #: allows so many differences that this takes fewer words than differences. The chance
 #: that such a pair agrees in none is about exp(-AGREEING), one in 8 million.
 AGREEING = 16
+#: Words that a sketch has beyond the differences allowed. So many are hardly ever empty.
+SPARE = 8
 #: Documents of a group that are compared in one task; larger groups are split.
 BLOCK = 1024
 #: 64-bit words of the sketch by which documents of a group are compared.
@@ -43,11 +47,12 @@ _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
 @lru_cache(maxsize=64)
-def bands(percent: int, largest: int) -> list[tuple[int, int, int]]:
-    """Smallest size, largest size and number of sketch words of each band.
+def bands(percent: int, largest: int, certain: bool = False) -> list[tuple[int, int, int, int]]:
+    """Smallest size, largest size, sketch words and differences allowed of each band.
 
     Two documents whose similarity reaches ``percent`` share a band. Bands in which
-    no difference is allowed are left out: there, similar means equal.
+    no difference is allowed are left out: there, similar means equal. Unless ``certain``,
+    bands of large documents have only as many words as make a miss unlikely.
     """
     out, low = [], 1
     while low <= largest:
@@ -55,11 +60,10 @@ def bands(percent: int, largest: int) -> list[tuple[int, int, int]]:
         top = high * 100 // percent
         allowed = (high + top) * (100 - percent) // (100 + percent)
         if allowed:
-            words = allowed + 1
-            likely = 1
-            while likely < words and likely * np.exp(-allowed / likely) < AGREEING:
+            words, likely = allowed + SPARE, 1
+            while not certain and likely < words and likely * np.exp(-allowed / likely) < AGREEING:
                 likely += max(1, likely // 50)
-            out.append((low, top, min(words, likely)))
+            out.append((low, top, words if certain else min(words, likely), allowed))
         low = high + 1
     return out
 
@@ -72,13 +76,20 @@ def sketch(shingles: np.ndarray, words: int) -> np.ndarray:
     return out
 
 
-def sketch_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """A join key per sketch word in each band that the document's size belongs to."""
+def sketch_keys(shingles: np.ndarray, percent: int, certain: bool = False) -> np.ndarray:
+    """Join keys from the sketch words in each band that the document's size belongs to."""
     keys = []
-    for number, (low, top, words) in enumerate(bands(percent, 1 << len(shingles).bit_length())):
+    limits = bands(percent, 1 << len(shingles).bit_length(), certain)
+    for number, (low, top, words, allowed) in enumerate(limits):
         if low <= len(shingles) <= top:
-            place = np.arange(words, dtype=np.uint64) + np.uint64(number << 32)
-            keys.append(mix(sketch(shingles, words) * _GOLDEN + mix(place + np.uint64(1))))
+            held = np.zeros(words, dtype=np.uint64)
+            place = (shingles >> np.uint64(8)) % np.uint64(words)
+            np.bitwise_xor.at(held, place.astype(np.int64), shingles)
+            filled = np.flatnonzero(held)
+            place = filled.astype(np.uint64) + np.uint64((number << 32) + 2)
+            keys.append(mix(held[filled] * _GOLDEN + mix(place)))
+            if 0 < words - allowed <= words - len(filled):
+                keys.append(mix(np.array([(number << 32) + 1], dtype=np.uint64)))
     return np.concatenate(keys) if keys else np.zeros(0, dtype=np.uint64)
 
 
@@ -88,19 +99,18 @@ def _sets(texts: list[str | None], shingle: int) -> Iterator[np.ndarray]:
         yield np.unique(runs[a:b])
 
 
-def _describe(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
+def _describe(docs: DataFrame, shingle: int, percent: int, certain: bool) -> DataFrame:
     """doc_id, n_shingles, digest (of the shingle set, NULL if empty), sketch and keys."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                part = batch.slice(at, 1000)
+            for part in batch_slices(batch, 1):
                 sizes, digests, sketches, keys = [], [], [], []
                 for own in _sets(part.column(1).to_pylist(), shingle):
                     sizes.append(len(own))
                     digests.append(hashlib.blake2b(own.tobytes(), digest_size=16).digest()
                                    if len(own) else None)
                     sketches.append(sketch(own, WHOLE).tobytes())
-                    keys.append(sketch_keys(own, percent).view(np.int64))
+                    keys.append(sketch_keys(own, percent, certain).view(np.int64))
                 ends = np.cumsum([0] + [len(k) for k in keys]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
@@ -115,8 +125,7 @@ def _describe(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
 def _shingle_sets(docs: DataFrame, shingle: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                part = batch.slice(at, 1000)
+            for part in batch_slices(batch, 1):
                 sets = [s.tobytes() for s in _sets(part.column(1).to_pylist(), shingle)]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sets, pa.binary())],
                                                  ["doc_id", "shingles"])
@@ -241,7 +250,8 @@ def _comparisons(keys: DataFrame) -> DataFrame:
 
 
 def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                          shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
+                          shingle: int = SHINGLE, percent: int = PERCENT,
+                          certain: bool = False) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every document.
 
     Documents link when their sets of ``shingle``-word runs have a Jaccard
@@ -250,9 +260,12 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     NULL or wordless text has none and links with nothing. Ids are integers;
     repeated rows are given each; other columns are ignored; an empty table gives
     no rows.
+
+    A pair of large documents just at the threshold is missed about once in 8 million
+    times; ``certain`` rules that out for more sketch words.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    described = stored(_describe(docs, shingle, percent), "shingles")
+    described = stored(_describe(docs, shingle, percent, certain), "shingles")
     equal = (described.where("digest is not null").groupBy("digest")
              .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")))
     copies = (described.join(equal.where("first < last"), "digest").where("doc_id > first")
@@ -264,8 +277,8 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     compared = stored(_plausible(_in_groups(compared), percent), "comparisons")
     sets = _shingle_sets(docs.join(compared.select("doc_id").distinct(), "doc_id", "left_semi"),
                          shingle)
-    links = _links(_in_groups(compared.join(sets, "doc_id")), percent).unionAll(copies.select(F.col("first").alias("a"),
-                                                            F.col("doc_id").alias("b")))
+    links = _links(_in_groups(compared.join(sets, "doc_id")), percent).unionAll(
+        copies.select(F.col("first").alias("a"), F.col("doc_id").alias("b")))
     components = connected_components(links)
     return (described.join(components, described["doc_id"] == components["node"], "left")
             .select("doc_id", "n_shingles",
