@@ -338,9 +338,12 @@ def learn_tagger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     Texts over ``longest`` characters are not learnt from. None if there are no such texts.
     """
-    rows = (docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-            .where(F.col("text").rlike("[0-9@]") & (F.length("text") <= longest))
-            .orderBy(F.xxhash64("doc_id"), "text").limit(sample).collect())
+    usable = (docs.select(F.xxhash64(id_col).alias("place"), F.col(text_col).alias("text"))
+              .where(F.col("text").rlike("[0-9@]") & (F.length("text") <= longest)))
+    # Numbers first, so that only the chosen texts are sent to the driver.
+    last = usable.select("place").orderBy("place").limit(sample).agg(F.max("place")).first()[0]
+    rows = (usable.where(F.col("place") <= last).orderBy("place", "text").limit(sample).collect()
+            if last is not None else [])
     return train([r["text"] for r in rows]) if rows else None
 
 
