@@ -216,8 +216,16 @@ def round_windows(rounds: DataFrame) -> DataFrame:
 
 
 def _in_window(rows: DataFrame, windows: DataFrame, how: str) -> DataFrame:
-    w = windows.select(F.col("session_id").alias("_s"), "round_id", "started_at", "ends_at")
-    cond = ((rows.session_id == w._s) & (rows.ts >= w.started_at) & (rows.ts < w.ends_at))
+    """Join rows with the rounds they fall in, by session and minute.
+
+    A round is listed under each minute it touches, so a row meets only the rounds of its
+    own minute, and a long session is spread over tasks by time.
+    """
+    minute = lambda ts: F.floor(F.unix_micros(ts) / 60_000_000)
+    w = windows.select(F.col("session_id").alias("_s"), "round_id", "started_at", "ends_at",
+                       F.explode(F.sequence(minute("started_at"), minute("ends_at"))).alias("_m"))
+    cond = ((rows.session_id == w._s) & (minute(rows.ts) == w._m)
+            & (rows.ts >= w.started_at) & (rows.ts < w.ends_at))
     return rows.join(w, cond, how)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.functions.columns import conform_columns as _conform
 from starmart.functions.columns import date_parts as _date_parts
 from starmart.functions.columns import fill_unknown as _fill
-from starmart.operators import constraints, reports
+from starmart.operators import community, constraints, reports
 from starmart.operators import staging as st
 from starmart.plans.star import FACT_BY_SUBJECT
 from starmart.plans.store import BatchStore
@@ -144,6 +144,21 @@ def sales_after_view_by_product(spark: SparkSession, base_dir: str) -> DataFrame
                                                src["products"], src["product_views"])
 
 
+def browsing_visits(spark: SparkSession, base_dir: str) -> DataFrame:
+    src = read_sources(spark, base_dir, ("product_views", "post_views", "order_history"))
+    return community.browsing_visits(src["product_views"], src["post_views"],
+                                     src["order_history"])
+
+
+def event_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The calendar as written to a table; events without a readable day go to another."""
+    src = read_sources(spark, base_dir, ("posts", "post_views"))
+    path = f"{scratch_root(spark)}/event-calendar-{uuid.uuid4().hex}"
+    community.unreadable_events(src["posts"]).write.parquet(f"{path}/rejects")
+    community.event_calendar(src["posts"], src["post_views"]).write.parquet(f"{path}/events")
+    return spark.read.parquet(f"{path}/events")
+
+
 def constraint_check(spark: SparkSession, base_dir: str) -> DataFrame:
     tables = {r.table for r in constraints.SOURCE_RULES}
     tables |= {r.parent[0] for r in constraints.SOURCE_RULES if r.parent}

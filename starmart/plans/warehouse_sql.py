@@ -249,3 +249,20 @@ FROM s ASOF LEFT JOIN v
   ON v.name = s.name AND v.user_id = s.user_id AND v.view_begin <= s.pay_date
 GROUP BY s.name
 """
+
+BROWSING_VISITS = """
+WITH activity AS (
+    SELECT user_id AS u, view_begin AS t, 1 AS a, 0 AS b, 0 AS c FROM product_views
+    UNION ALL SELECT view_by_user_id, view_begin, 0, 1, 0 FROM post_views
+    UNION ALL SELECT user_id, pay_date, 0, 0, 1 FROM order_history),
+moments AS (
+    SELECT u, t, sum(a) AS a, sum(b) AS b, sum(c) AS c FROM activity
+    WHERE u IS NOT NULL AND t IS NOT NULL GROUP BY u, t),
+marked AS (
+    SELECT *, CASE WHEN t - lag(t) OVER (PARTITION BY u ORDER BY t) <= INTERVAL 30 MINUTE
+                   THEN 0 ELSE 1 END AS begins FROM moments),
+numbered AS (SELECT *, sum(begins) OVER (PARTITION BY u ORDER BY t) AS visit FROM marked)
+SELECT u AS user_id, min(t) AS started_at, max(t) AS ended_at, CAST(sum(a) AS BIGINT)
+    AS product_views, CAST(sum(b) AS BIGINT) AS post_views, CAST(sum(c) AS BIGINT) AS orders
+FROM numbered GROUP BY u, visit
+"""

@@ -5,17 +5,20 @@ Connection settings never appear in code: ``jdbc_settings`` reads
 ``STARMART_JDBC_DRIVER`` (an optional prefix selects another set). A scan reads in
 parallel when given a numeric partition column: the bounds come from one
 ``min``/``max`` query pushed to the database, then ``numPartitions`` range
-queries run on the executors.
+queries run on the executors. A table without a numeric key is read in parallel by a list
+of conditions instead, such as :func:`time_ranges` gives for its event time.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Mapping
+import datetime as dt
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from starmart.schemas import SOURCE_SCHEMAS
 from starmart.sources.tables import checked
 
 
@@ -52,6 +55,42 @@ def jdbc_scan(spark: SparkSession, table: str, required: T.StructType | None = N
     return checked(df, table, required)
 
 
+def time_ranges(column: str, first: dt.date, last: dt.date, parts: int) -> list[str]:
+    """SQL conditions that split a table by a time column; each row meets exactly one.
+
+    Rows before ``first`` or without a time meet the first condition, rows after ``last``
+    the last one.
+    """
+    parts = max(1, min(parts, (last - first).days))
+    cuts = [first + (last - first) * k / parts for k in range(1, parts)]
+    texts = [f"'{dt.datetime.combine(c, dt.time()):%Y-%m-%d %H:%M:%S}'" for c in cuts]
+    if not texts:
+        return ["1 = 1"]
+    between = [f"{column} >= {a} AND {column} < {b}" for a, b in zip(texts, texts[1:])]
+    return [f"{column} < {texts[0]} OR {column} IS NULL", *between, f"{column} >= {texts[-1]}"]
+
+
+def jdbc_sources(spark: SparkSession, tables: Sequence[str],
+                 conditions: Mapping[str, Sequence[str]] | None = None,
+                 settings: Mapping[str, str] | None = None) -> dict[str, DataFrame]:
+    """The named operational tables, checked, ready for the staging jobs.
+
+    Tables in ``conditions`` are read by one query per condition; others by ranges of ``id``
+    if their schema has one, else by a single query.
+    """
+    opts, out = dict(settings or jdbc_settings()), {}
+    for table in tables:
+        if split := (conditions or {}).get(table):
+            url = opts["url"]
+            rows = spark.read.jdbc(url, table, predicates=list(split),
+                                   properties={k: v for k, v in opts.items() if k != "url"})
+            out[table] = checked(rows, table)
+        else:
+            key = "id" if "id" in SOURCE_SCHEMAS[table].fieldNames() else None
+            out[table] = jdbc_scan(spark, table, SOURCE_SCHEMAS[table], key, settings=opts)
+    return out
+
+
 def jdbc_append(df: DataFrame, table: str, batchsize: int = 10_000,
                 settings: Mapping[str, str] | None = None) -> None:
     """Append rows by column name to an existing table; the database supplies ids."""

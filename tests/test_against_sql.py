@@ -29,6 +29,7 @@ CASES = {
     "fill_unknown": (jobs.fill_unknown, warehouse_sql.FILL_UNKNOWN),
     "top_viewed_posts": (jobs.top_viewed_posts, warehouse_sql.TOP_VIEWED_POSTS),
     "bought_together": (jobs.bought_together, warehouse_sql.BOUGHT_TOGETHER),
+    "browsing_visits": (jobs.browsing_visits, warehouse_sql.BROWSING_VISITS),
     "cohort_retention": (jobs.cohort_retention, warehouse_sql.COHORT_RETENTION),
     "sales_after_view_by_product": (jobs.sales_after_view_by_product,
                                     warehouse_sql.SALES_AFTER_VIEW_BY_PRODUCT),
