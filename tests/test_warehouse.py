@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.operators import dimensions as dims
+from starmart.operators.rejects import accepted, with_rule
 from starmart.operators.staging import stage_all
-from starmart.plans.star import FACTS
+from starmart.plans.star import DIMENSIONS, FACTS
 from starmart.plans.warehouse import (RejectedRows, Warehouse, full_load, incremental_load,
                                       warehouse_load)
 from starmart.schemas import STAGING_SCHEMAS
@@ -93,6 +94,27 @@ def test_sales_facts_join_back_to_accepted_rows(spark, scratch):
     assert len(stamps) == 1 and stamps[0][0] == stamps[0][1]
 
 
+def test_every_fact_leads_back_to_its_staged_values(spark, scratch):
+    full_load(spark, shop(spark), scratch, loaded_at=T)
+    wh = Warehouse(spark, scratch)
+    for name, fact in FACTS.items():
+        back, values = wh.fact(name), []
+        for column, held in fact.columns:
+            if held not in DIMENSIONS:
+                values.append(column)
+            elif held == "dim_date":
+                back, values = back.withColumnRenamed(column, "full_day"), [*values, "full_day"]
+            else:
+                dim, found = DIMENSIONS[held], wh.dimension(held).withColumnRenamed("id", column)
+                back, values = back.join(found, column).drop(column), [*values, *dim.key]
+                if dim.parent:
+                    above, key = dim.parent
+                    back = back.join(wh.dimension(above).withColumnRenamed("id", key), key).drop(key)
+                    values += DIMENSIONS[above].key
+        staged = accepted(with_rule(wh.staging(fact.subject)))
+        assert rows(back, *values) == rows(staged, *values) != [], name
+
+
 def test_replay_and_incremental_equal_full(spark, tmp_path):
     src = shop(spark)
     full = counts(full_load(spark, src, str(tmp_path / "full"), loaded_at=T))
