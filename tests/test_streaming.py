@@ -1,7 +1,10 @@
 """Streams give the same result as their batch twins, across a stop and restart."""
 
 import datetime as dt
+import random
+from functools import reduce
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators import motion, scores
@@ -70,19 +73,37 @@ def test_pushup_stream_equals_batch(spark, tmp_path):
     late = (F.col("frame_no") >= 5) & (F.col("frame_no") < 9)
     _append(features.filter(~late), folder)
     for _ in range(2):
-        counts = pushup_stream.stream_pushup_phases(_source(spark, folder, features.schema))
-        q = (counts.writeStream.format("parquet").option("path", out)
-             .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True)
-             .start())
-        q.awaitTermination()
+        source = _source(spark, folder, features.schema)
+        pushup_stream.start_pushup_counts(source, out, str(tmp_path / "ck")).awaitTermination()
         _append(features.filter(late), folder)
     got = {r["session_id"]: r["reps"] for r in
-           pushup_stream.current_counts(spark.read.parquet(out)).collect()}
+           pushup_stream.current_counts(spark, out).collect()}
     want = {r["session_id"]: r["count"] for r in
             motion.pushup_reps(features).groupBy("session_id").count().collect()}
     assert got == want
 
 
+def test_pushup_parts_merge_in_any_order(spark, monkeypatch):
+    monkeypatch.setattr(pushup_stream, "BLOCK", 16)
+    draw = random.Random(5)
+    frames = [(s, f, draw.choice(["up", "down", "neither"])) for s in range(6) for f in range(60)]
+    want = {}
+    for session in range(6):
+        phases = [p for s, _, p in frames if s == session and p != "neither"]
+        want[session] = sum(pair == ("up", "down") for pair in zip(phases, phases[1:]))
+    # Sessions 0 to 2 arrive in order, the others shuffled; some frames arrive twice.
+    batch = lambda s, f: f // 13 if s < 3 else draw.randrange(4)
+    arrived = [(batch(s, f), s, f, p) for s, f, p in frames]
+    arrived += [(4, s, f, p) for s, f, p in draw.sample(frames, 20)]
+    parts = []
+    for number in range(5):
+        rows = [_feature(s, f, p) for b, s, f, p in arrived if b == number]
+        parts.append(pushup_stream.count_parts(spark.createDataFrame(rows, FEATURES)))
+    counts = pushup_stream.merge_counts(reduce(DataFrame.unionByName, parts)).collect()
+    assert {r["session_id"]: r["reps"] for r in counts} == want
+    assert {r["last_frame"] for r in counts} == {59}
+
+
 def test_warehouse_stream_equals_batch(spark, tmp_path):
     src = shop(spark)
     folder = str(tmp_path / "views")
