@@ -19,6 +19,7 @@ from starmart.functions.columns import date_parts as _date_parts
 from starmart.functions.columns import fill_unknown as _fill
 from starmart.operators import community, constraints, reports
 from starmart.operators import staging as st
+from starmart.operators.influence import author_influence as _influence
 from starmart.plans.star import FACT_BY_SUBJECT
 from starmart.plans.store import BatchStore
 from starmart.plans.warehouse import Warehouse, load_sources
@@ -159,6 +160,12 @@ def event_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{path}/events")
 
 
+def author_influence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How widely each author is read, by readers who are widely read themselves."""
+    src = read_sources(spark, base_dir, ("posts", "post_views"))
+    return _influence(src["posts"], src["post_views"])
+
+
 def constraint_check(spark: SparkSession, base_dir: str) -> DataFrame:
     tables = {r.table for r in constraints.SOURCE_RULES}
     tables |= {r.parent[0] for r in constraints.SOURCE_RULES if r.parent}
