@@ -3,6 +3,9 @@
 Each stage takes the session, the documents that the stage before kept and the
 folder with the other tables, and returns a DataFrame. ``run`` writes every
 stage's result to the session's checkpoint folder and hands it to the next.
+
+Empty tables pass through all stages. A NULL or empty text is scored like any
+other, has no near duplicates, leaks and personal data, and takes one token.
 """
 
 from __future__ import annotations
@@ -21,8 +24,27 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     return docs.where(quality.quality_score(model)("text") >= 0.5)
 
 
+def one_row_per_document(docs: DataFrame) -> DataFrame:
+    """Of rows with one id, keep the one whose text sorts first; rows without an id all stay.
+
+    Texts are only shuffled where ids do repeat, and then those rows' alone.
+    """
+    repeated = stored(docs.where("doc_id is not null").groupBy("doc_id").count()
+                      .where("count > 1").select("doc_id"), "repeated_ids")
+    if repeated.isEmpty():
+        return docs
+    order = F.struct(F.col("text").isNull(), "text", F.xxhash64(*docs.columns))
+    first = (docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id")
+             .agg(F.min_by(F.struct(*docs.columns), order).alias("row")).select("row.*"))
+    return docs.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(first)
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of documents with near-equal texts, keep the one with the smallest id."""
+    """Of documents with near-equal texts, and of rows with one id, keep a single one.
+
+    That is the document with the smallest id.
+    """
+    docs = one_row_per_document(docs)
     groups = near_duplicates.group_near_duplicates(docs)
     return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id",
                      "left_anti").select(docs.columns)
