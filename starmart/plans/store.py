@@ -10,8 +10,10 @@ Plain Parquet has no transactions, so a commit works like this:
 Readers only ever read directories named by a marker, so a failed or
 interrupted batch is invisible and a later attempt simply writes elsewhere.
 A batch id whose marker exists is complete: loading it again is a no-op.
-Nothing is ever deleted or overwritten. Row ids handed out by ``append`` grow
-from the table's high-water mark, recorded in the markers.
+A marker may also take earlier directories of a table out of use, which is how
+rows are corrected or removed. Nothing is ever deleted or overwritten here:
+``unused_paths`` names the directories whose files may go. Row ids handed out by
+``append`` grow from the table's high-water mark, recorded in the markers.
 
 One writer at a time is assumed.
 """
@@ -31,11 +33,12 @@ from pyspark.sql import types as T
 from starmart.schemas import struct_of
 
 MARKER_SCHEMA = struct_of(
-    "table_name string, path string, rows bigint, max_id bigint, committed_at timestamp")
+    "table_name string, path string, rows bigint, max_id bigint, committed_at timestamp, "
+    "dropped boolean")
 # The marker as read back: its folder name adds the batch id.
 MARKER_READ_SCHEMA = struct_of(
     "table_name string, path string, rows bigint, max_id bigint, committed_at timestamp, "
-    "batch string")
+    "dropped boolean, batch string")
 
 
 @dataclass(frozen=True)
@@ -79,8 +82,16 @@ class BatchStore:
     def is_committed(self, batch_id: str) -> bool:
         return str(batch_id) in self.committed_batches()
 
+    def unused_paths(self) -> list[str]:
+        """Directories that later batches replaced; no reader that starts now needs them."""
+        return sorted(m["path"] for m in self.markers() if m["dropped"])
+
+    def _in_use(self) -> list[dict]:
+        unused = set(self.unused_paths())
+        return [m for m in self.markers() if m["path"] not in unused]
+
     def paths(self, table: str) -> list[str]:
-        return sorted(m["path"] for m in self.markers() if m["table_name"] == table)
+        return sorted(m["path"] for m in self._in_use() if m["table_name"] == table)
 
     def next_id(self, table: str) -> int:
         ids = [m["max_id"] for m in self.markers()
@@ -142,16 +153,20 @@ class BatchStore:
         with_id = df.select((F.monotonically_increasing_id() + F.lit(offset)).alias(id_column), "*")
         return self.write(table, batch_id, with_id, id_column=id_column, stats=stats)
 
-    def commit(self, batch_id: str, written: Iterable[Written]) -> None:
+    def commit(self, batch_id: str, written: Iterable[Written],
+               replaced: Iterable[str] = ()) -> None:
         """Make a batch visible: write its marker last.
 
+        What the ``replaced`` tables held before is out of use from then on.
+
         Each attempt has a folder of its own, so a marker that a crash left half
         written is invisible and doesn't keep the batch from being committed.
         """
         if self.is_committed(batch_id):
             raise ValueError(f"batch {batch_id} is committed already")
         now = dt.datetime.now(dt.timezone.utc)
-        rows = [(w.table, w.path, int(w.rows), w.max_id, now) for w in written]
+        rows = [(w.table, w.path, int(w.rows), w.max_id, now, False) for w in written]
+        rows += [(t, path, 0, None, now, True) for t in replaced for path in self.paths(t)]
         marker = self.spark.createDataFrame(rows, MARKER_SCHEMA)
         marker.coalesce(1).write.mode("errorifexists").json(
             f"{self.root}/_commits/batch={batch_id}/attempt={uuid.uuid4().hex[:12]}")
@@ -160,7 +175,7 @@ class BatchStore:
     def row_counts(self, tables: Iterable[str]) -> dict[str, int]:
         """Committed row count per table, summed from the markers."""
         totals = {t: 0 for t in tables}
-        for m in self.markers():
+        for m in self._in_use():
             if m["table_name"] in totals:
                 totals[m["table_name"]] += m["rows"]
         return totals

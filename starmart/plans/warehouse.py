@@ -145,7 +145,7 @@ def warehouse_load(spark: SparkSession, staged_by_subject: Mapping[str, DataFram
     for name in DIMENSION_ORDER:
         feeders = [s for s in DIMENSIONS[name].subjects if s in accepted]
         if feeders:
-            written += _load_dimension(store, name, batch_id, feeders, accepted, texts)
+            written += load_dimension(store, name, batch_id, feeders, accepted, texts)
 
     for subject, rows in accepted.items():
         fact = FACT_BY_SUBJECT.get(subject)
@@ -158,7 +158,7 @@ def warehouse_load(spark: SparkSession, staged_by_subject: Mapping[str, DataFram
     return store.row_counts(WAREHOUSE_TABLES)
 
 
-def _load_dimension(store: BatchStore, name: str, batch_id: str, feeders: list[str],
+def load_dimension(store: BatchStore, name: str, batch_id: str, feeders: list[str],
                     accepted: dict[str, DataFrame], texts: dict[str, DataFrame]) -> list[Written]:
     """Write a dimension's new rows; corrects its ids in ``accepted`` and ``texts`` if need be."""
     new = dims.new_dimension_rows(name, [accepted[s] for s in feeders], store.read(name),
