@@ -43,7 +43,7 @@ def _powers_upto(n: int) -> np.ndarray:
     return _powers
 
 
-def batch_slices(batch: pa.RecordBatch, column: int, most: int = 4_000_000
+def batch_slices(batch: pa.RecordBatch, column: int, most: int = 1_000_000
                  ) -> Iterator[pa.RecordBatch]:
     """A batch in slices of up to ``most`` bytes of text; a longer text is alone in its own."""
     at = 0
@@ -52,7 +52,7 @@ def batch_slices(batch: pa.RecordBatch, column: int, most: int = 4_000_000
         at += len(texts)
 
 
-def text_slices(texts: pa.Array, most: int = 4_000_000) -> Iterator[pa.Array]:
+def text_slices(texts: pa.Array, most: int = 1_000_000) -> Iterator[pa.Array]:
     """Neighbouring texts in slices of up to ``most`` bytes; a longer text is alone in its own."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
     at = 0
