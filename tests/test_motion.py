@@ -3,6 +3,10 @@
 import datetime as dt
 import random
 
+import pytest
+from pyspark.sql import functions as F
+
+from starmart.functions import sequence
 from starmart.functions.sequence import carry_forward, previous_value, running_count
 from starmart.operators import motion
 from tests.conftest import rows
@@ -192,3 +196,50 @@ def test_segmented_scans_equal_plain_windows(spark):
     got = running_count(got, ["k"], "f", "rn", block=16)
     cols = ("k", "f", "v", "lag", "cf", "rn")
     assert rows(got, *cols) == rows(want, *cols)
+
+
+def _exploded(spark, rows, columns):
+    """Rows that Spark takes for a small table, as they stem from one, but that are many."""
+    return spark.range(10).select(F.explode(F.sequence(F.lit(0), F.lit(rows - 1))).alias("n"),
+                                  "id").selectExpr(*columns)
+
+
+@pytest.mark.parametrize("hits", [motion.bubble_hits, motion.button_hits])
+def test_targets_of_every_frame_are_never_sent_to_every_task(spark, hits, monkeypatch):
+    joined = []
+    with_targets = motion._with_targets
+
+    def kept(*args):
+        joined.append(with_targets(*args))
+        return joined[-1]
+
+    monkeypatch.setattr(motion, "_with_targets", kept)
+    pointers = _exploded(spark, 50, ["id session_id", "cast(n as bigint) frame_no",
+                                     "timestamp_seconds(n) ts", "n px", "n py", "true tested"])
+    targets = _exploded(spark, 50, ["id session_id", "cast(n as bigint) frame_no",
+                                    "1 target_id", "if(n % 4 < 2, n, 900) x", "n y"])
+    # Touched on frames 0, 1, 4, 5, ..., 48, 49: every other touch of a bubble scores, and a
+    # button scores after each touch but the last.
+    expected = 130 if hits is motion.bubble_hits else 120
+    assert hits(pointers, targets).count() == expected
+    assert "Broadcast" not in joined[0]._jdf.queryExecution().executedPlan().toString()
+
+
+def test_rounds_of_every_session_are_never_sent_to_every_task(spark):
+    rounds = _exploded(spark, 3, ["id * 3 + n round_id", "id session_id", "id user_id",
+                                  "'button' game", "false two_player",
+                                  "timestamp_seconds(n * 100) started_at"])
+    events = _exploded(spark, 300, ["id session_id", "timestamp_seconds(n) ts", "1 points"])
+    windows = motion.round_windows(rounds)
+    joined = motion._in_window(events, windows, "inner")
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+    assert {r["point"] for r in motion.round_scores(rounds, events).collect()} == {21}
+
+
+def test_scans_deal_rows_out_over_as_many_tasks_as_they_call_for(spark, monkeypatch):
+    monkeypatch.setattr(sequence, "ROWS_PER_TASK", 100)
+    rows = spark.range(2000, numPartitions=1).selectExpr("id % 50 k", "id n", "id v")
+    dealt = sequence._blocked(rows, ["k"], "n", 10)
+    assert dealt.rdd.getNumPartitions() == 20
+    counted = sequence.running_count(rows, ["k"], "n", "c", block=500)
+    assert counted.groupBy("k").agg(F.max("c").alias("c")).where("c = 40").count() == 50
