@@ -17,7 +17,8 @@ the hashed keys of profiles, posts and products, computed where there is one row
 each, and the SOURCE_ROW column that its event table may carry. Joins are left to
 Catalyst and adaptive execution: small sides such as ``tags`` are broadcast by
 size statistics, large ones sort-merge joined, and the skew of a hot post or
-product is split by the adaptive skew-join rule.
+product is split by the adaptive skew-join rule. Only events and their posts are always
+sort-merge joined.
 """
 
 from __future__ import annotations
@@ -40,8 +41,8 @@ POST_TEXT = ("title", "event_date", "event_time", "event_location", "description
 
 # A number for each row of an event table, which its staged rows carry if it is there.
 SOURCE_ROW = "_source_row"
-# Names under which ``src`` may hold the results of user_profiles and post_contents.
-PROFILES, CONTENTS = "_profiles", "_contents"
+# Names under which ``src`` may hold the results of user_profiles, post_contents and tagged_posts.
+PROFILES, CONTENTS, TAGGED = "_profiles", "_contents", "_tagged"
 
 
 def _job(fill: bool = True) -> Callable:
@@ -156,8 +157,10 @@ def staging_post_create(src: Sources) -> DataFrame:
     return _dated(_with_profile(post_contents(src), "_author", src), "created_at")
 
 
-def _tagged_posts(src: Sources) -> DataFrame:
+def tagged_posts(src: Sources) -> DataFrame:
     """Every post once per listed tag whose id is known; a pair listed twice gives two rows."""
+    if TAGGED in src:
+        return src[TAGGED]
     posts = post_contents(src)
     post_tags = src["post_tags"].select(F.col("post_id").alias("_tagged_post"), "tag_id")
     tags = fill_unknown(src["tags"].select(F.col("id").alias("_tag"), "tag"))
@@ -173,18 +176,20 @@ def staging_post_tag_user(src: Sources) -> DataFrame:
 
     A post without a known tag drops out; a pair listed twice gives two rows.
     """
-    return _dated(_with_profile(_tagged_posts(src), "_author", src), "created_at")
+    return _dated(_with_profile(tagged_posts(src), "_author", src), "created_at")
 
 
 def _post_event(src: Sources, table: str, user_col: str, ts_col: str) -> DataFrame:
     # Posts are expanded by their tags first (posts x tags is far smaller than the event
     # log), then each event meets its post's tag rows once.
-    tagged = _tagged_posts(src).drop("_author", "created_at", SOURCE_ROW)
+    tagged = tagged_posts(src).drop("_author", "created_at", SOURCE_ROW)
     events = _events(src, table, F.col("post_id").alias("_event_post"),
                      F.col(user_col).alias("_actor"), ts_col)
     events = _with_profile(events, "_actor", src)
-    joined = events.join(tagged, events._event_post == tagged.original_post_id, "inner").drop(
-        "_event_post")
+    # A merge join leaves the events of one post side by side. Its long texts then take little
+    # room in a stored column; scattered, nearly every row would hold them in full.
+    joined = events.join(tagged.hint("merge"), events._event_post == tagged.original_post_id,
+                         "inner").drop("_event_post")
     return _dated(joined, ts_col)
 
 

@@ -30,13 +30,14 @@ from pyspark.sql import functions as F
 from starmart.operators import dimensions as dims
 from starmart.operators.facts import build_fact, fact_columns
 from starmart.operators.rejects import RULE, rejected, with_rule
-from starmart.operators.staging import (CONTENTS, PROFILES, STAGING_JOBS, post_contents, stage_all,
-                                        user_profiles)
+from starmart.operators.staging import (CONTENTS, PROFILES, STAGING_JOBS, TAGGED, post_contents,
+                                        stage_all, tagged_posts, user_profiles)
 from starmart.plans.star import (DIMENSION_ORDER, DIMENSIONS, FACT_BY_SUBJECT, POST_SUBJECTS,
-                                 USER_SUBJECTS, WAREHOUSE_TABLES, dimensions_of, with_keys)
+                                 TAG_SUBJECTS, USER_SUBJECTS, WAREHOUSE_TABLES, dimensions_of,
+                                 with_keys)
 from starmart.plans.store import BatchStore, Written, counts_frame
 from starmart.schemas import STAGING_SCHEMAS
-from starmart.session import scratch_root
+from starmart.session import scratch_root, widening_joins
 
 REJECTS_TABLE = "warehouse_rejects"
 
@@ -81,17 +82,19 @@ class Warehouse:
 
 def with_key_tables(spark: SparkSession, src: Mapping[str, DataFrame],
                     subjects: Sequence[str] | None = None) -> dict[str, DataFrame]:
-    """``src`` with the profiles and post contents that the subjects need, stored once.
+    """``src`` with the profiles, post contents and tagged posts the subjects need, stored once.
 
     Their long texts are then hashed once per profile and post, whatever the number of
-    events and subjects, and dimensions fetch them from here.
+    events and subjects, and dimensions fetch them from here. Joins of events with a stored
+    table can also be split where one post has very many events.
     """
     out = dict(src)
     for name, build, readers in ((PROFILES, user_profiles, USER_SUBJECTS),
-                                 (CONTENTS, post_contents, POST_SUBJECTS)):
+                                 (CONTENTS, post_contents, POST_SUBJECTS),
+                                 (TAGGED, tagged_posts, TAG_SUBJECTS)):
         if name not in out and set(readers) & set(subjects or STAGING_JOBS):
             path = f"{scratch_root(spark)}/keys{name}-{uuid.uuid4().hex}"
-            build(src).write.parquet(path)
+            build(out).write.parquet(path)
             out[name] = spark.read.parquet(path)
     return out
 
@@ -127,8 +130,10 @@ def warehouse_load(spark: SparkSession, staged_by_subject: Mapping[str, DataFram
     reject_parts = []
     accepted_rows: dict[str, int] = {}
     for subject, staged in ruled.items():
-        w = store.append_with_ids(subject, batch_id, with_keys(staged, *dimensions_of(subject)),
-                                  stats={"accepted": F.count(F.when(F.col(RULE).isNull(), True))})
+        with widening_joins(spark):
+            w = store.append_with_ids(
+                subject, batch_id, with_keys(staged, *dimensions_of(subject)),
+                stats={"accepted": F.count(F.when(F.col(RULE).isNull(), True))})
         written.append(w)
         accepted_rows[subject] = int(w.stats["accepted"])
         back = spark.read.parquet(w.path)

@@ -6,11 +6,14 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.functions.keys import key_check, key_id
+from starmart.operators import staging as st
 from starmart.plans.star import FACT_BY_SUBJECT
 from starmart.plans.store import BatchStore
-from starmart.plans.warehouse import Warehouse, load_subject
+from starmart.plans.warehouse import Warehouse, load_subject, with_key_tables
+from starmart.session import WIDENING_JOIN_CONF, widening_joins
 from tests.fixtures import shop
 
 
@@ -59,3 +62,45 @@ def test_loading_one_subject_gives_a_fact_per_accepted_row(spark, scratch, subje
     warehouse = Warehouse(spark, scratch)
     staged, rejected = warehouse.staging(subject).count(), warehouse.rejects().count()
     assert warehouse.fact(FACT_BY_SUBJECT[subject].name).count() == staged - rejected > 0
+
+
+def test_repeated_long_texts_are_stored_once(spark, scratch):
+    # Made-up texts that don't compress, of 64 KB each, on 20 rows side by side.
+    texts = spark.range(40, numPartitions=1).select("id", F.array_join(F.transform(
+        F.sequence(F.lit(1), F.lit(512)), lambda n: F.sha2(F.concat_ws(" ", "id", n), 512)), "")
+        .alias("text"))
+    rows = texts.select("text", F.explode(F.sequence(F.lit(1), F.lit(20))).alias("n"))
+    written = BatchStore(spark, scratch).write("posts", "b", rows)
+    size = sum(os.path.getsize(f"{written.path}/{f}") for f in os.listdir(written.path))
+    assert written.rows == 800 and size < 2 * 40 * 512 * 128
+
+
+def test_settings_for_widening_joins_end_with_them(spark):
+    key = next(iter(WIDENING_JOIN_CONF))
+    before = spark.conf.get(key)
+    with pytest.raises(KeyError), widening_joins(spark):
+        assert spark.conf.get(key) == WIDENING_JOIN_CONF[key] != before
+        raise KeyError
+    assert spark.conf.get(key) == before
+
+
+def test_a_post_with_most_views_is_spread_over_tasks(spark, scratch):
+    src = with_key_tables(spark, shop(spark), ("staging_post_view",))
+    # Made-up views: nearly all are of one post.
+    src["post_views"] = spark.range(400_000, numPartitions=4).selectExpr(
+        "if(id % 100 = 0, 1000, 1001) post_id", "2 view_by_user_id",
+        "timestamp_seconds(id * 7919) view_begin")
+    small = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k"}
+    before = {k: spark.conf.get(k) for k in small}
+    try:
+        for k, v in small.items():
+            spark.conf.set(k, v)
+        st.staging_post_view(src).write.parquet(f"{scratch}/staged")
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    per_task = [r["count"] for r in spark.read.parquet(f"{scratch}/staged")
+                .groupBy(F.input_file_name()).count().collect()]
+    assert sum(per_task) == 3 * 396_000
+    assert max(per_task) < 600_000
