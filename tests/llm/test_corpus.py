@@ -90,6 +90,24 @@ def test_suffix_arrays_equal_sorting():
             assert shared[b] == min(5, same)
 
 
+def test_a_short_common_phrase_makes_no_pieces(spark, monkeypatch):
+    """Texts that share a phrase too short to be removed take no room on disk."""
+    rows: dict[str, int] = {}
+
+    def counted(df, name, store=repeated_text.stored):
+        out = store(df, name)
+        rows[name] = out.count()
+        return out
+
+    monkeypatch.setattr(repeated_text, "stored", counted)
+    rng = random.Random(3)
+    word = lambda: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=60))
+    texts = [(i, f"{word()}the same few words again{word()}") for i in range(200)]
+    found = repeated_text.remove_repeated_text(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert found.where("n_removed > 0").count() == 0
+    assert rows["pieces"] == 0
+
+
 @pytest.mark.parametrize("block", [2048, 4])
 def test_repeated_text_equals_brute_force(docs, texts, block, monkeypatch):
     monkeypatch.setattr(repeated_text, "BLOCK", block)
