@@ -68,7 +68,8 @@ def start_leaderboard(submissions: DataFrame, players: DataFrame, path: str, che
             changed = changed.unionByName(previous.select("game", "users_id", "best"))
         merged = changed.groupBy("game", "users_id").agg(F.max("best").alias("best"))
         names = players.select(F.col("id").alias("_player"), "player_name")
-        board = sc.rank_bests(merged.join(names, merged.users_id == names._player, "inner"), k)
+        named = merged.join(names.hint("merge"), merged.users_id == names._player, "inner")
+        board = sc.rank_bests(named, k)
         written = store.write(BOARD_TABLE, batch_id, board)
         store.commit(batch_id, [written])
 
