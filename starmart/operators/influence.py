@@ -20,7 +20,7 @@ def reading_pairs(posts: DataFrame, post_views: DataFrame) -> DataFrame:
     """
     read = post_views.select("post_id", F.col("view_by_user_id").alias("reader"))
     wrote = posts.select(F.col("id").alias("post_id"), F.col("user_id").alias("author"))
-    return (read.dropna().distinct().join(wrote.dropna(), "post_id").where("reader <> author")
+    return (read.dropna().distinct().join(wrote.dropna().hint("merge"), "post_id").where("reader <> author")
             .select("reader", "author").distinct())
 
 
@@ -37,25 +37,29 @@ def author_influence(posts: DataFrame, post_views: DataFrame,
     in over one reader, two readers in a row, and so on. Each step adds the next term. Once
     the terms shrink at a nearly even pace everywhere, all further ones are known closely
     enough from the slowest and the fastest pace, and the search ends.
+
+    Every table here grows with the number of accounts, so joins merge: sent whole to every
+    task, the authors would pass through the driver once per step.
     """
     scratch_root(posts.sparkSession)
     pairs = reading_pairs(posts, post_views).checkpoint()
     shares = pairs.groupBy("reader").agg((PASSED_ON / F.count("*")).alias("share"))
-    links = pairs.join(shares, "reader").checkpoint()
+    links = pairs.join(shares.hint("merge"), "reader").checkpoint()
     accounts = links.select("reader").union(links.select("author")).distinct().count()
     authors = (links.groupBy("author")
                .agg(F.count("*").alias("readers"), F.sum("share").alias("term"))
                .withColumn("weight", 1 + F.col("term")).checkpoint())
     # Whoever isn't read has passed on all they have in the first step.
-    links = links.join(authors.select(F.col("author").alias("reader")), "reader",
+    links = links.join(authors.select(F.col("author").alias("reader")).hint("merge"), "reader",
                        "left_semi").checkpoint()
 
     further = 0.0
     while True:
-        came = (links.join(authors.select(F.col("author").alias("reader"), "term"), "reader")
+        came = (links.join(authors.select(F.col("author").alias("reader"), "term").hint("merge"),
+                           "reader")
                 .groupBy("author").agg(F.sum(F.col("share") * F.col("term")).alias("next")))
         term = F.coalesce("next", F.lit(0.0))
-        authors = authors.join(came, "author", "left").select(
+        authors = authors.join(came.hint("merge"), "author", "left").select(
             "author", "readers", (F.col("weight") + term).alias("weight"), term.alias("term"),
             F.try_divide(term, "term").alias("pace")).checkpoint()
         left, slowest, fastest, share = authors.agg(

@@ -2,7 +2,8 @@
 
 import pytest
 
-from starmart.operators import reports, scores
+from starmart.functions import sequence
+from starmart.operators import influence, reports, scores
 from starmart.operators import staging as st
 from starmart.sources.tables import read_sources
 from tests.conftest import data_dir
@@ -44,3 +45,33 @@ def test_leaderboard_limits_each_partition_before_the_shuffle(src):
 def test_approximate_distincts_use_sketches(src):
     text = plan(reports.approx_unique_viewers_by_post(src["post_views"]))
     assert "approx_count_distinct" in text or "HyperLogLogPlusPlus" in text
+
+
+@pytest.mark.parametrize("scan", [
+    lambda df: sequence.previous_value(df, ["id"], "seq", "point", "out"),
+    lambda df: sequence.carry_forward(df, ["id"], "seq", "point", "out"),
+    lambda df: sequence.running_count(df, ["id"], "seq", "out")])
+def test_summaries_of_blocks_are_not_broadcast(spark, scan):
+    scanned = scan(spark.createDataFrame([(1, 1, 5), (1, 2, 6), (2, 1, 7)],
+                                         "id long, seq long, point int"))
+    assert scanned.count() == 3
+    assert "Broadcast" not in plan(scanned)
+
+
+def test_players_are_not_broadcast_to_rank_submissions(src):
+    ingested = scores.score_ingest(src["score_submissions"], src["players"])
+    assert "Broadcast" not in plan(scores.leaderboard(ingested, src["players"]))
+
+
+def test_authors_are_not_broadcast_in_every_step(src, monkeypatch):
+    plans = []
+    frame = type(src["posts"])
+
+    def noted(df, *args, store=frame.checkpoint, **kwargs):
+        plans.append(plan(df))
+        return store(df, *args, **kwargs)
+
+    monkeypatch.setattr(frame, "checkpoint", noted)
+    influence.author_influence(src["posts"], src["post_views"], precision=0.1)
+    assert len(plans) > 4
+    assert not [text for text in plans if "Broadcast" in text]
