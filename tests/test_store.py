@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from starmart.operators import staging as st
 from starmart.plans.star import FACT_BY_SUBJECT
 from starmart.plans.store import BatchStore
 from starmart.plans.warehouse import Warehouse, load_subject, with_key_tables
-from starmart.session import WIDENING_JOIN_CONF, widening_joins
+from starmart.session import WIDENING_JOIN_CONF, run_together, widening_joins
 from tests.fixtures import shop
 
 
@@ -75,6 +76,16 @@ def test_repeated_long_texts_are_stored_once(spark, scratch):
     assert written.rows == 800 and size < 2 * 40 * 512 * 128
 
 
+def test_writes_run_at_the_same_time_and_keep_their_order(spark):
+    both = threading.Barrier(2, timeout=60)
+
+    def write(n: int) -> int:
+        both.wait()
+        return spark.range(n).count()
+
+    assert run_together(spark, [lambda: write(3), lambda: write(2)]) == [3, 2]
+
+
 def test_settings_for_widening_joins_end_with_them(spark):
     key = next(iter(WIDENING_JOIN_CONF))
     before = spark.conf.get(key)
