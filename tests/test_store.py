@@ -76,6 +76,13 @@ def test_repeated_long_texts_are_stored_once(spark, scratch):
     assert written.rows == 800 and size < 2 * 40 * 512 * 128
 
 
+def test_row_ids_take_little_room(spark, scratch):
+    rows = spark.range(500_000, numPartitions=1).select(F.lit("x").alias("value"))
+    written = BatchStore(spark, scratch).append_with_ids("t", "b", rows)
+    size = sum(os.path.getsize(f"{written.path}/{f}") for f in os.listdir(written.path))
+    assert written.rows == 500_000 and size < 100_000
+
+
 def test_writes_run_at_the_same_time_and_keep_their_order(spark):
     both = threading.Barrier(2, timeout=60)
 
